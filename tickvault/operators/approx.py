@@ -1,0 +1,6 @@
+"""Approximate aggregates re-exported under one roof."""
+
+from tickvault.operators.series import return_quantiles
+from tickvault.operators.ticks import heavy_symbols, symbols_per_day
+
+__all__ = ["heavy_symbols", "return_quantiles", "symbols_per_day"]
