@@ -27,8 +27,10 @@ def newest_fetch_order() -> Column:
     """Which delivery of a bar is current: latest fetch, then greatest prices.
 
     Struct comparison puts null fields lowest, which is the tie-break rule.
+    Dividends come last so that even fully tied deliveries resolve the same
+    way on every run.
     """
-    return F.struct("fetched_at", "Close", "High", "Low", "Open", "Volume")
+    return F.struct("fetched_at", "Close", "High", "Low", "Open", "Volume", "Dividends")
 
 
 def current_bars(feed: DataFrame, with_versions: bool = True) -> DataFrame:

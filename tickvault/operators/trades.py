@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.columns import trade_value, trading_day
+from tickvault.functions.columns import strip_unicode, trade_value, trading_day
 
 
 def normalized_side() -> F.Column:
-    """'buy' or 'sell' ignoring case and surrounding spaces; null otherwise."""
-    s = F.lower(F.trim(F.col("actions")))
+    """'buy' or 'sell' ignoring case and surrounding whitespace; null otherwise."""
+    s = F.lower(strip_unicode("actions"))
     return F.when(s.isin("buy", "sell"), s)
 
 
