@@ -9,6 +9,7 @@ recomputing the extraction.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +47,14 @@ class ProfileLoadResult:
 
 
 def land(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below ``root`` and read it back."""
-    path = f"{root.rstrip('/')}/landing/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` to a new folder below ``root`` and read it back.
+
+    Each run lands in its own folder, so a run that fails its checks leaves
+    every earlier landing as it was.
+    """
+    path = f"{root.rstrip('/')}/landing/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def extract_price_bars(symbol_lines: DataFrame, price_feed: DataFrame, as_of: str,
