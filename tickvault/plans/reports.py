@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.operators import bars, marts, profiles, quality, series, ticks, trades
+from tickvault.operators import bars, learners, marts, profiles, quality, series, ticks, trades
 from tickvault.plans import market
 from tickvault.sources.symbols import symbol_universe
 from tickvault.sources.tables import Feeds
@@ -253,3 +253,21 @@ def sector_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     from tickvault.operators.rollups import sector_rollup as rollup
     return rollup(stage_profiles(Feeds(spark, base_dir).info))
 
+
+
+# Learned reports ----------------------------------------------------------
+
+def return_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Symbols grouped by k-means over their year of daily-return behaviour."""
+    return learners.return_clusters(_returns(spark, base_dir))
+
+
+def next_day_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each symbol's next close is above its latest close."""
+    return learners.next_day_direction(_current(spark, base_dir))
+
+
+def sector_from_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector predicted from summary text for profiles that name none."""
+    return learners.sector_from_summary(
+        profiles.parsed_profiles(Feeds(spark, base_dir).profile_feed))
