@@ -68,7 +68,7 @@ def price_revisions(feed: DataFrame) -> DataFrame:
     rows = (feed.select(trading_day("Date").alias("data"), "simbolo", "fetched_at",
                         F.struct(*raw).alias("values"),
                         *[nan_to_null(p).alias(p) for p in ["Open", "High", "Low", "Close"]],
-                        "Volume")
+                        "Volume", "Dividends")
             .where(F.col("data").isNotNull() & F.col("simbolo").isNotNull()))
     # Distinct value tuples: grouping treats null as equal to null and NaN as
     # equal to NaN, while a NaN still differs from a null.
