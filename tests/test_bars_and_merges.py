@@ -93,14 +93,16 @@ def test_bar_merge_equals_single_merge_and_resumes(spark, feed):
     merges.merge_bars_by_fetch_day(spark, feed, root, stop_after=2)
     partial = _rows(spark.read.parquet(f"{root}/bars"), COLS)
     assert len(partial) >= 1
-    done = {r[0] for r in spark.read.parquet(f"{root}/_merged_batches").collect()}
+    done = {r["batch"] for r in spark.read.parquet(f"{root}/_merged_batches")
+            .where("step = 'merged'").collect()}
     assert done == {"2024-03-01", "2024-03-02"}
     final = merges.merge_bars_by_fetch_day(spark, feed, root)
     assert _rows(final, COLS) == brute_current(FEED)
     # Replaying: every batch is recorded, so nothing runs and nothing changes.
     again = merges.merge_bars_by_fetch_day(spark, feed, root)
     assert _rows(again, COLS) == brute_current(FEED)
-    log = [r[0] for r in spark.read.parquet(f"{root}/_merged_batches").collect()]
+    log = [r["batch"] for r in spark.read.parquet(f"{root}/_merged_batches")
+           .where("step = 'merged'").collect()]
     assert len(log) == len(set(log))
 
 
@@ -144,3 +146,23 @@ def test_profile_upsert_matches_latest_profiles(spark):
     assert got["AAA"]["longName"] == "A Corp 2" and got["AAA"]["country"] == "N/A"
     assert got["CCC"]["longName"] == 'C "quoted" Ltd'
     assert got["CCC"]["fullTimeEmployees"] == "164000.0"
+
+
+def test_bar_merge_resumes_from_stage_after_a_stop(spark, feed, monkeypatch):
+    root = fresh_dir(spark, "merge-stage")
+    real_record = merges._record
+    calls = []
+
+    def stop_before_merged_record(spark_, log_path, batch, step):
+        if step == "merged" and batch == "2024-03-03":
+            raise RuntimeError("stopped")  # the run dies before recording the copy
+        calls.append((batch, step))
+        real_record(spark_, log_path, batch, step)
+
+    monkeypatch.setattr(merges, "_record", stop_before_merged_record)
+    with pytest.raises(RuntimeError):
+        merges.merge_bars_by_fetch_day(spark, feed, root)
+    assert ("2024-03-03", "staged") in calls
+    monkeypatch.setattr(merges, "_record", real_record)
+    final = merges.merge_bars_by_fetch_day(spark, feed, root)
+    assert _rows(final, COLS) == brute_current(FEED)
