@@ -23,14 +23,18 @@ def typed_feed(feed: DataFrame) -> DataFrame:
             .where(F.col("data").isNotNull() & F.col("simbolo").isNotNull()))
 
 
+def newest_fetch_order_columns() -> list[str]:
+    return ["fetched_at", "Close", "High", "Low", "Open", "Volume", "Dividends"]
+
+
 def newest_fetch_order() -> Column:
     """Which delivery of a bar is current: latest fetch, then greatest prices.
 
     Struct comparison puts null fields lowest, which is the tie-break rule.
-    Dividends come last so that even fully tied deliveries resolve the same
-    way on every run.
+    Dividends come last so that fully tied deliveries resolve the same way on
+    every run; ``current_bars`` adds the Date text after them.
     """
-    return F.struct("fetched_at", "Close", "High", "Low", "Open", "Volume", "Dividends")
+    return F.struct(*newest_fetch_order_columns())
 
 
 def current_bars(feed: DataFrame, with_versions: bool = True) -> DataFrame:
@@ -43,7 +47,10 @@ def current_bars(feed: DataFrame, with_versions: bool = True) -> DataFrame:
     """
     rows = typed_feed(feed)
     value = F.struct("Date", *PRICES, "Volume", "Dividends", "fetched_at")
-    aggs = [F.max_by(value, newest_fetch_order()).alias("bar")]
+    # Deliveries equal in every ordered column may still differ in their Date
+    # text (another zone offset); the greatest text wins so Date is repeatable.
+    order = F.struct(*newest_fetch_order_columns(), "Date")
+    aggs = [F.max_by(value, order).alias("bar")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
     out = rows.groupBy("data", "simbolo").agg(*aggs)
