@@ -49,5 +49,19 @@ def drop_owned(spark: SparkSession, views: list[str], tables: list[str]) -> None
         spark.sql(f"DROP TABLE IF EXISTS {_quote(t)}")
 
 
+def list_objects(spark: SparkSession) -> DataFrame:
+    """Every table and view the session can see: name, kind and whether temporary.
+
+    Built from ``SHOW TABLES`` (tables and views) and ``SHOW VIEWS`` (views only),
+    both catalog scans that return DataFrames.
+    """
+    from pyspark.sql import functions as F
+    tables = spark.sql("SHOW TABLES").select(F.col("tableName").alias("name"), "isTemporary")
+    views = spark.sql("SHOW VIEWS").select(F.col("viewName").alias("name"))
+    kind = F.when(F.col("v").isNotNull(), F.lit("view")).otherwise(F.lit("table"))
+    return (tables.join(views.withColumn("v", F.lit(True)), "name", "left")
+            .select("name", kind.alias("kind"), F.col("isTemporary").alias("temporary")))
+
+
 def exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
