@@ -172,15 +172,16 @@ def dividend_adjusted(current: DataFrame) -> DataFrame:
 def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """RiskMetrics volatility: v1 = r1^2, vt = decay * v(t-1) + (1 - decay) * rt^2.
 
-    The recursion is unrolled into a running sum with weights decay^-k so
-    it runs as one ordered window instead of a per-row loop.  The weights stay
+    The recursion is unrolled: vk = decay^k * (r1^2 / decay + sum over j = 2..k
+    of (1 - decay) * rj^2 / decay^j), a running sum over one ordered window
+    instead of a per-row loop.  The weights stay
     finite for series of up to about 11,000 returns per symbol.
     """
     w = _by_symbol()
     k = F.row_number().over(w)
     s = returns.select("data", "simbolo", "ret", k.alias("k"))
     lam = F.lit(decay)
-    term = (F.when(F.col("k") == 1, F.col("ret") * F.col("ret") / lam)
+    term = (F.when(F.col("k") == 1, F.col("ret") * F.col("ret"))
             .otherwise(F.lit(1 - decay) * F.col("ret") * F.col("ret")) * F.pow(lam, -F.col("k")))
     csum = F.sum(term).over(w.rowsBetween(Window.unboundedPreceding, 0))
     return s.select("data", "simbolo", "ret",

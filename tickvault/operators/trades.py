@@ -184,19 +184,20 @@ def fifo_realized_gain(valued: DataFrame) -> DataFrame:
              .fillna(0, ["b", "s"]))
     w = Window.partitionBy("simbolo").orderBy("data")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    s = (daily.withColumn("B", F.sum("b").over(run)).withColumn("S", F.sum("s").over(run))
-         .withColumn("m", F.least(F.lit(0), F.min(F.col("B") - F.col("S")).over(run)))
-         .withColumn("M", F.col("S") + F.col("m"))
-         .withColumn("M_prev", F.coalesce(F.lag("M").over(w), F.lit(0)))
-         .withColumn("B_prev", F.col("B") - F.col("b")))
-    total = Window.partitionBy("simbolo")
-    s = s.withColumn("M_T", F.last("M").over(total.orderBy("data").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)))
-    consumed = F.greatest(F.lit(0), F.least("B", "M_T") - F.col("B_prev"))
-    return (s.groupBy("simbolo")
+    # Running totals get their own names: column names resolve case-insensitively.
+    t = (daily.withColumn("cum_b", F.sum("b").over(run)).withColumn("cum_s", F.sum("s").over(run))
+         .withColumn("short", F.least(F.lit(0), F.min(F.col("cum_b") - F.col("cum_s")).over(run)))
+         .withColumn("matched_to", F.col("cum_s") + F.col("short"))
+         .withColumn("matched_before", F.coalesce(F.lag("matched_to").over(w), F.lit(0)))
+         .withColumn("bought_before", F.col("cum_b") - F.col("b")))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    t = t.withColumn("matched_total", F.last("matched_to").over(whole))
+    consumed = F.greatest(F.lit(0), F.least("cum_b", "matched_total") - F.col("bought_before"))
+    return (t.groupBy("simbolo")
             .agg(F.sum("b").alias("bought"), F.sum("s").alias("sold"),
-                 F.max("M_T").alias("matched"),
-                 F.sum((F.col("M") - F.col("M_prev")) * F.col("close")).alias("proceeds"),
+                 F.max("matched_total").alias("matched"),
+                 F.sum((F.col("matched_to") - F.col("matched_before")) * F.col("close"))
+                 .alias("proceeds"),
                  F.sum(consumed * F.col("close")).alias("cost"))
             .select("simbolo", "bought", "sold", "matched",
                     (F.col("sold") - F.col("matched")).alias("unmatched_sold"),
