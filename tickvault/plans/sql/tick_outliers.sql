@@ -5,7 +5,7 @@ WITH prints AS (
 ), usable AS (
     SELECT tick_id, simbolo, price,
            CAST(timezone('UTC', ts) + to_seconds(CASE WHEN simbolo LIKE '%.SA' THEN -3 * 3600 WHEN simbolo LIKE '%.T' THEN 9 * 3600 ELSE -5 * 3600 END) AS DATE) AS day
-    FROM prints WHERE price IS NOT NULL AND NOT isnan(price)
+    FROM prints WHERE price IS NOT NULL AND CAST(price AS VARCHAR) NOT LIKE '%nan%'
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY simbolo, day ORDER BY price) AS rn,
            count(*) OVER (PARTITION BY simbolo, day) AS n
