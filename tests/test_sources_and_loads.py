@@ -124,3 +124,21 @@ def test_blank_and_padded_symbol_lines(spark):
         [(1, " AAA "), (2, "AAA"), (3, ""), (4, " BBB3.SA\t"), (5, "   "), (6, "7203.T")],
         schemas.SYMBOL_LINES)
     assert sorted(r.simbolo for r in symbol_universe(lines).collect()) == ["7203.T", "AAA", "BBB3.SA"]
+
+
+def test_validation_splits_clean_and_quarantine(spark, data_root):
+    from tickvault.plans.validation import validate_price_feed, validate_profile_payloads
+    from tickvault.sources.tables import Feeds
+    f = Feeds(spark, f"{data_root}/odd")
+    split = validate_price_feed(spark, f.price_feed, fresh_dir(spark, "validate"))
+    total = f.price_feed.count()
+    clean, held = split.clean.count(), split.quarantine.count()
+    assert clean + held == total == split.checked.count()
+    assert split.clean.where("reason IS NOT NULL").isEmpty()
+    assert split.quarantine.where("reason IS NULL").isEmpty()
+    counts = {r.verdict: r.rows for r in split.counts.collect()}
+    assert sum(counts.values()) == total and counts.get("clean", 0) == clean
+    pay = validate_profile_payloads(spark, f.profile_feed, fresh_dir(spark, "validate-pay"))
+    assert pay.quarantine.where("status <> 'unparsable'").isEmpty()
+    assert "payload" in pay.quarantine.columns
+    assert pay.quarantine.count() + pay.clean.count() == f.profile_feed.count()

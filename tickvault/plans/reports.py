@@ -151,8 +151,12 @@ def bar_tick_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 # Quality ------------------------------------------------------------------
 
 def price_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every feed row with the first rule it breaks."""
-    return quality.quarantine_reason(Feeds(spark, base_dir).price_feed)
+    """Every feed row with the first rule it breaks; clean and quarantined rows
+    are also published as the tables price_feed_clean and price_feed_quarantine."""
+    from tickvault.plans.validation import validate_price_feed
+    from tickvault.session import fresh_dir
+    return validate_price_feed(spark, Feeds(spark, base_dir).price_feed,
+                               fresh_dir(spark, "price-validation")).checked
 
 
 def price_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,8 +236,13 @@ def keyed_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_payload_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Status of every profile payload."""
-    return profiles.validate_payloads(Feeds(spark, base_dir).profile_feed)
+    """Status of every profile payload; unparsable payloads are also set aside in
+    the table profile_feed_quarantine."""
+    from tickvault.plans.validation import validate_profile_payloads
+    from tickvault.session import fresh_dir
+    split = validate_profile_payloads(spark, Feeds(spark, base_dir).profile_feed,
+                                      fresh_dir(spark, "payload-validation"))
+    return split.checked.select("fetch_id", "ticker", "status", "missing", "symbol_mismatch")
 
 
 def profile_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
