@@ -166,3 +166,21 @@ def test_bar_merge_resumes_from_stage_after_a_stop(spark, feed, monkeypatch):
     monkeypatch.setattr(merges, "_record", real_record)
     final = merges.merge_bars_by_fetch_day(spark, feed, root)
     assert _rows(final, COLS) == brute_current(FEED)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_history_merge_equals_single_pass(spark, data_root, folder):
+    from tickvault.operators.profiles import profile_history
+    from tickvault.sources.tables import Feeds
+    feed = Feeds(spark, f"{data_root}/{folder}").profile_feed
+    root = fresh_dir(spark, "history")
+    # Stop after two months, then resume: closed versions are only ever appended.
+    merges.merge_profile_history(spark, feed, root, buckets=4, stop_after=2)
+    first_closed = sorted(map(tuple, merges.read_history(spark, root)
+                              .where("NOT is_current").collect()))
+    out = merges.merge_profile_history(spark, feed, root, buckets=4)
+    cols = merges.HISTORY_COLUMNS
+    assert _rows(out, cols) == _rows(profile_history(feed), cols)
+    later_closed = sorted(map(tuple, merges.read_history(spark, root)
+                              .where("NOT is_current").collect()))
+    assert set(first_closed) <= set(later_closed)
