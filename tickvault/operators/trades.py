@@ -63,6 +63,33 @@ def position_history(current: DataFrame, operacoes: DataFrame) -> DataFrame:
                     trade_value("position", "Close").alias("value")))
 
 
+
+def mark_to_market(history: DataFrame) -> DataFrame:
+    """Daily profit and loss of held positions marked at the close, per symbol and per day.
+
+    ``history`` is :func:`position_history`.  The mark is the latest non-null
+    close on or before the bar.  Trades carry no price and are taken to fill
+    at the close, so a day's P&L is what the previous bar's holding earned
+    from the previous mark to this one; the first bar of a symbol has none.
+    Symbol rows (``level`` 'symbol') are followed by one 'total' row per day
+    summing market value and P&L over symbols.  The window reuses the
+    per-symbol partitioning and order of the history, and the day totals
+    combine on the map side before their small shuffle.
+    """
+    w = Window.partitionBy("simbolo").orderBy("data")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    marked = history.withColumn("mark", F.last("Close", ignorenulls=True).over(upto))
+    per = marked.select(
+        F.lit("symbol").alias("level"), "data", "simbolo", "position", "mark",
+        (F.col("position") * F.col("mark") + 0.0).alias("market_value"),
+        (F.lag("position").over(w) * (F.col("mark") - F.lag("mark").over(w)) + 0.0).alias("pnl"))
+    total = (per.groupBy("data")
+             .agg(F.sum("market_value").alias("market_value"), F.sum("pnl").alias("pnl"))
+             .select(F.lit("total").alias("level"), "data", F.lit(None).cast("string").alias("simbolo"),
+                     F.lit(None).cast("bigint").alias("position"),
+                     F.lit(None).cast("double").alias("mark"), "market_value", "pnl"))
+    return per.unionByName(total)
+
 def pick_info(info: DataFrame, order_cols: list[str], value_cols: list[str]) -> DataFrame:
     """One info row per ticker: the greatest by ``order_cols`` (nulls lowest)."""
     return (info.groupBy("ticker")

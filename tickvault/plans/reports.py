@@ -190,6 +190,10 @@ def position_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return trades.position_history(bars.current_bars(f.price_feed, with_versions=False), f.operacoes)
 
 
+def daily_mark_to_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily P&L of the ledger's holdings marked at each close, per symbol and in total."""
+    return trades.mark_to_market(position_history(spark, base_dir))
+
 def gain_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trade value and gain by sector and industry."""
     return trades.gain_by_sector(market.valued_trades(spark, base_dir), Feeds(spark, base_dir).info)
