@@ -10,7 +10,7 @@ from collections import defaultdict, deque
 import duckdb
 import pytest
 
-from tickvault.operators import trades
+from tickvault.operators import series, trades
 from tickvault.plans import reference_sql, reports
 
 TABLES = ["symbol_lines", "price_feed", "price_ticks", "operacoes", "profile_feed", "info"]
@@ -98,3 +98,22 @@ def test_fifo_matches_lot_queue(spark):
         g = got[sym]
         assert g[:5] == w[:5], sym
         assert math.isclose(g[5], w[5], rel_tol=1e-9, abs_tol=1e-6), sym
+
+
+def test_ewma_volatility_exact_on_long_series(spark):
+    """A 30,000-day series (beyond where decay^-k overflows) matches the recursion."""
+    rng = random.Random(7)
+    start = dt.date(1900, 1, 1)
+    rows = [(start + dt.timedelta(days=d), "LONG", rng.gauss(0, 0.02)) for d in range(30000)]
+    rows[12000] = (rows[12000][0], "LONG", 0.0)
+    rows += [(start, "ONE", 0.05)]
+    df = spark.createDataFrame(rows, "data date, simbolo string, ret double")
+    got = {(r.data, r.simbolo): r.ewma_vol for r in series.ewma_volatility(df).collect()}
+    want, v = {}, None
+    for d, s, r in rows[:-1]:
+        v = r * r if v is None else 0.94 * v + 0.06 * r * r
+        want[(d, s)] = math.sqrt(v)
+    want[(start, "ONE")] = 0.05
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert math.isclose(got[k], w, rel_tol=1e-9, abs_tol=1e-12), k

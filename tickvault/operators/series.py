@@ -169,23 +169,34 @@ def dividend_adjusted(current: DataFrame) -> DataFrame:
                     (F.col("Close") * F.col("adj_factor")).alias("adj_close"), "bad_dividend"))
 
 
-def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
+def ewma_volatility(returns: DataFrame, decay: float = 0.94, block: int = 512) -> DataFrame:
     """RiskMetrics volatility: v1 = r1^2, vt = decay * v(t-1) + (1 - decay) * rt^2.
 
-    The recursion is unrolled: vk = decay^k * (r1^2 / decay + sum over j = 2..k
-    of (1 - decay) * rj^2 / decay^j), a running sum over one ordered window
-    instead of a per-row loop.  The weights stay
-    finite for series of up to about 11,000 returns per symbol.
+    The recursion is unrolled so no per-row loop runs.  Each symbol's returns
+    are cut into blocks of ``block`` rows; inside a block the variance started
+    from zero is a running sum of rj^2 / decay^i scaled back by decay^i, where
+    i counts rows from the block start, so the weights stay small however long
+    the series is.  What earlier blocks carry in is folded from their final
+    within-block values (carry = carry * decay^block + block end), a list of
+    one value per earlier block of the same symbol.  All windows share the
+    per-symbol partitioning, so this adds no shuffle.
     """
-    w = _by_symbol()
-    k = F.row_number().over(w)
-    s = returns.select("data", "simbolo", "ret", k.alias("k"))
+    k = F.row_number().over(_by_symbol())
+    s = (returns.select("data", "simbolo", "ret", k.alias("k"))
+         .withColumn("b", F.floor((F.col("k") - 1) / block))
+         .withColumn("i", F.col("k") - F.col("b") * block))
     lam = F.lit(decay)
-    term = (F.when(F.col("k") == 1, F.col("ret") * F.col("ret"))
-            .otherwise(F.lit(1 - decay) * F.col("ret") * F.col("ret")) * F.pow(lam, -F.col("k")))
-    csum = F.sum(term).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return s.select("data", "simbolo", "ret",
-                    F.sqrt(F.pow(lam, F.col("k")) * csum).alias("ewma_vol"))
+    sq = F.col("ret") * F.col("ret")
+    term = F.when(F.col("k") == 1, sq).otherwise(F.lit(1 - decay) * sq) * F.pow(lam, -F.col("i"))
+    in_block = Window.partitionBy("simbolo", "b").orderBy("k")
+    s = s.withColumn("w", F.pow(lam, F.col("i")) * F.sum(term).over(
+        in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    block_end = F.when(F.col("i") == block, F.col("w"))
+    ends = F.collect_list(block_end).over(
+        Window.partitionBy("simbolo").orderBy("k").rowsBetween(Window.unboundedPreceding, -1))
+    carry = F.aggregate(ends, F.lit(0.0), lambda acc, x: acc * F.lit(decay ** block) + x)
+    v = F.pow(lam, F.col("i")) * carry + F.col("w")
+    return s.select("data", "simbolo", "ret", F.sqrt(v).alias("ewma_vol"))
 
 
 def trailing_dividend_yield(current: DataFrame, months: int = 12) -> DataFrame:
