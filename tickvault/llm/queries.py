@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import substrings
+from tickvault.llm import bpe, packing, substrings
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -16,3 +16,15 @@ def substring_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of each document once passages of 35 words that repeat are gone."""
     out = substrings.remove_repeats(_table(spark, base_dir, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    out = bpe.encode_decode(_table(spark, base_dir, "documents"), bpe.tokenizer_json())
+    return out.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def sequence_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, base_dir, "documents"), bpe.tokenizer_json())

@@ -7,10 +7,11 @@ that minimiser, so equal windows always meet in one bucket, where sorting
 counts them; equal codes are confirmed on the bytes.  The answers go back to
 the blocks of documents as one bit per window.
 
-Skew: equal packed strings of a block travel once, with their number.  The
-minimisers that very many packed strings share (near copies of one text) are
-found in a first pass over all documents; their windows travel one by one,
-spread by the code of the whole window, so that no bucket grows with them.
+Before that, the minimisers alone are counted over all documents.  A packed
+string whose minimiser occurs nowhere else can't hold a repeated window and
+stays at home.  Where very many strings share a minimiser (near copies of one
+text), windows travel one by one, spread by the code of the whole window, so
+that no bucket grows with them.  Equal strings of a block travel once.
 """
 
 from __future__ import annotations
@@ -23,134 +24,98 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.blocks import BLOCK_BYTES, block_of, count_for, texts_of
+from tickvault.llm.blocks import BLOCK_BYTES, block_of, count_for, text_bytes, texts_of
 from tickvault.llm.words import WordBlock, mix, sequence_codes, sliding_min
 
 MINIMISER_WORDS = 5
 BUCKET_BYTES = 16 << 20
-CELLS = 1 << 16  # minimisers are counted in so many cells to find the frequent ones
-HOT_STRINGS = 200_000  # packed strings of one cell beyond which its windows are spread
+HOT_STRINGS = 200_000  # packed strings of one minimiser beyond which its windows are spread
+ALONE, SHARED, FREQUENT = 0, 1, 2
+
+
+def _by_bucket(keys: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that gets some of the keys, with their places in order."""
+    if len(keys):
+        bucket = (keys % np.uint64(n_buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            yield int(bucket[part[0]]), part
+
+
+class _Windows:
+    """The windows of a block of texts: first words, minimisers, and where a run of one minimiser begins."""
+
+    def __init__(self, block: WordBlock, window: int):
+        self.block, self.window = block, window
+        self.words = np.flatnonzero(block.sequence_ok(window))
+        self.codes = block.codes()
+        short = min(MINIMISER_WORDS, window)
+        least = sequence_codes(self.codes, short)
+        self.least = sliding_min(least, window - short + 1)[self.words] if len(self.words) else least[:0]
+        self.new = np.ones(len(self.least), bool)
+        self.new[1:] = (self.least[1:] != self.least[:-1]) | (np.diff(self.words) != 1)
+        text_start = np.zeros(len(block) + 1, bool)
+        text_start[block.first] = True
+        self.new |= text_start[self.words]
+        self.minimisers, self.n_runs = np.unique(self.least[self.new], return_counts=True)
 
 
 class _Packed:
-    """The windows of a block of texts, cut into packed strings.
+    """The windows that may repeat, cut into packed strings.
 
-    ``windows`` are the first words of all windows; ``string_of`` and ``at``
+    ``words`` are the first words of these windows; ``string_of`` and ``at``
     give the packed string that holds each and its place there; ``strings``
     are the distinct packed strings, ``copies`` their numbers (2 for more) and
     ``keys`` the codes that choose their buckets.
     """
 
-    def __init__(self, block: WordBlock, window: int, hot: np.ndarray):
-        short = min(MINIMISER_WORDS, window)
-        ok = block.sequence_ok(window)
-        self.windows = np.flatnonzero(ok)
-        self.strings: list[bytes] = []
-        self.copies = np.empty(0, np.uint8)
-        self.keys = np.empty(0, np.uint64)
-        self.string_of = self.at = np.empty(0, np.int64)
-        if not len(self.windows):
-            return
-        codes = block.codes()
-        least = sliding_min(sequence_codes(codes, short), window - short + 1)[self.windows]
-        new = np.ones(len(least), bool)
-        new[1:] = (least[1:] != least[:-1]) | (np.diff(self.windows) != 1)
-        text_start = np.zeros(len(block) + 1, bool)
-        text_start[block.first] = True
-        new |= text_start[self.windows]
-        if len(hot):
-            frequent = np.isin((least % np.uint64(CELLS)).astype(np.int64), hot)
-            new |= frequent
-            least = np.where(frequent, sequence_codes(codes, window)[self.windows], least)
+    def __init__(self, windows: _Windows, states: np.ndarray):
+        block, window = windows.block, windows.window
+        state = states[np.searchsorted(windows.minimisers, windows.least)]
+        some = state != ALONE
+        self.words, least, new, often = (x[some] for x in (windows.words, windows.least, windows.new,
+                                                           state == FREQUENT))
+        if often.any():
+            new |= often
+            least = np.where(often, sequence_codes(windows.codes, window)[self.words], least)
         heads = np.flatnonzero(new)
-        tails = np.append(heads[1:], len(new)) - 1
-        begin = block.starts[self.windows[heads]].tolist()
-        end = block.ends[self.windows[tails] + window - 1].tolist()
+        tails = np.append(heads[1:], len(new))[:len(heads)] - 1
+        begin = block.starts[self.words[heads]].tolist()
+        end = block.ends[self.words[tails] + window - 1].tolist()
         seen: dict[bytes, int] = {}
         data = block.data
         of = np.fromiter((seen.setdefault(data[a:b], len(seen)) for a, b in zip(begin, end)),
                          np.int64, len(begin))
         self.strings = list(seen)
-        self.copies = np.minimum(np.bincount(of), 2).astype(np.uint8)
+        self.copies = np.minimum(np.bincount(of, minlength=len(seen)), 2).astype(np.uint8)
         self.keys = np.empty(len(seen), np.uint64)
         self.keys[of] = mix(least[heads])
         run = np.cumsum(new) - 1
         self.string_of = of[run]
         self.at = np.arange(len(new)) - heads[run]
 
-    def by_bucket(self, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each bucket that gets strings of this block, with their numbers in order."""
-        if self.strings:
-            bucket = (self.keys % np.uint64(n_buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            for part in np.split(order, cuts):
-                yield int(bucket[part[0]]), part
-
-
-def _frequent_cells(docs: DataFrame, text_col: str, window: int, limit: int) -> tuple[int, np.ndarray]:
-    """Bytes of all texts, and the minimiser cells that over ``limit`` packed strings fall in."""
-    none = np.empty(0, np.int64)
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, cells = 0, np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for texts in _portions(texts_of(batch.column(0))):
-                total += sum(len(t) for t in texts if t)
-                block = WordBlock(texts)
-                ok = np.flatnonzero(block.sequence_ok(window))
-                if len(ok):
-                    short = min(MINIMISER_WORDS, window)
-                    least = sliding_min(sequence_codes(block.codes(), short), window - short + 1)[ok]
-                    new = np.append(True, (least[1:] != least[:-1]) | (np.diff(ok) != 1))
-                    cells += np.bincount((least[new] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        # what is far below the limit in every task can't be frequent as a whole
-        own = np.flatnonzero(cells > min(limit, 4 * cells.mean() + 8))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([-1, *own.tolist()], pa.int64()), pa.array([total, *cells[own].tolist()], pa.int64())],
-            names=["cell", "n"])
-
-    rows = (docs.select(text_col).mapInArrow(counts, "cell long, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n"))
-            .filter((F.col("n") > limit) | (F.col("cell") == -1)).collect())  # CELLS rows at most
-    total = next((r.n for r in rows if r.cell == -1), 0)
-    return total, np.array(sorted(r.cell for r in rows if r.cell >= 0), np.int64) if len(rows) > 1 else none
-
-
-def _portions(texts: list[bytes | None], most: int = BLOCK_BYTES) -> Iterator[list[bytes | None]]:
-    out, size = [], 0
-    for t in texts:
-        out.append(t)
-        size += len(t or b"")
-        if size >= most:
-            yield out
-            out, size = [], 0
-    if out:
-        yield out
-
-
-def repeated_windows(strings: list[bytes], copies: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each packed string, which of its windows occur more than once among all of them."""
-    block = WordBlock.of_joined(strings)
+
+def repeated_windows(lines: bytes, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows of the packed strings occur more than once among all; and the string of each."""
+    block = WordBlock.of_lines(lines)
     windows = np.flatnonzero(block.sequence_ok(window))
-    string_of = np.searchsorted(block.first, windows, side="right") - 1
+    string_of = np.repeat(np.arange(len(copies)), np.diff(block.first) - window + 1)
     codes = sequence_codes(block.codes(), window)[windows]
     order = np.argsort(codes, kind="stable")
     same = codes[order][1:] == codes[order][:-1]
-    a, b = windows[order[:-1][same]], windows[order[1:][same]]
-    wrong = ~_equal_bytes(block, a, b, window)
+    one, next_one = order[:-1][same], order[1:][same]
     again = copies[string_of] > 1
-    again[order[:-1][same]] = True
-    again[order[1:][same]] = True
+    again[one] = again[next_one] = True
+    wrong = ~_equal_bytes(block, windows[one], windows[next_one], window)
     if wrong.any():  # two different windows with one code: count these by their text
-        for code in np.unique(codes[order[:-1][same][wrong]]):
+        for code in np.unique(codes[one[wrong]]):
             of = np.flatnonzero(codes == code)
             text = [block.data[block.starts[w]:block.ends[w + window - 1]] for w in windows[of]]
             n = Counter()
             for t, c in zip(text, copies[string_of[of]]):
                 n[t] += int(c)
             again[of] = [n[t] > 1 for t in text]
-    return np.split(again, np.searchsorted(string_of, np.arange(1, len(strings))))
+    return again, string_of
 
 
 def _equal_bytes(block: WordBlock, a: np.ndarray, b: np.ndarray, window: int) -> np.ndarray:
@@ -183,50 +148,59 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    total, hot = _frequent_cells(rows, "text", window, hot_strings)
-    n_buckets = count_for(3 * total, bucket_bytes)
+    total = text_bytes(rows, "text")
+    n_buckets = count_for(total, bucket_bytes)
     rows = rows.withColumn("block", block_of("id", count_for(total, block_bytes)))
 
-    def pack(table: pa.Table) -> pa.Table:
-        out = []
-        number = table["block"][0].as_py() if len(table) else 0
-        packed = _Packed(WordBlock(_in_order(table)[1]), window, hot)
-        for bucket, part in packed.by_bucket(n_buckets):
-            text = b"\n".join([packed.strings[i] for i in part.tolist()])
-            out.append((bucket, number, len(text), pa.compress(text, "zstd", asbytes=True),
-                        packed.copies[part].tobytes()))
-        return pa.Table.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5,
-                                            [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()])],
-            names=["bucket", "block", "size", "strings", "copies"])
+    def minimisers(table: pa.Table) -> pa.Table:
+        windows = _Windows(WordBlock(_in_order(table)[1]), window)
+        return _rows(table["block"][0].as_py(), (
+            (bucket, 0, windows.minimisers[part].tobytes(), windows.n_runs[part].astype(np.int64).tobytes())
+            for bucket, part in _by_bucket(windows.minimisers, n_buckets)))
+
+    def share(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x, np.uint64) for x in table["strings"].to_pylist()]
+        n_runs = np.concatenate([np.frombuffer(x, np.int64) for x in table["copies"].to_pylist()])
+        _, of = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(of, n_runs)[of]
+        state = np.where(n > hot_strings, FREQUENT, np.where(n > 1, SHARED, ALONE)).astype(np.uint8)
+        return _answers(table, "minimisers", np.split(state, np.cumsum([len(x) for x in keys])[:-1]))
+
+    def packed_of(windows: _Windows, answers: dict[int, bytes]) -> _Packed:
+        states = np.empty(len(windows.minimisers), np.uint8)
+        for bucket, part in _by_bucket(windows.minimisers, n_buckets):
+            states[part] = np.frombuffer(answers[bucket], np.uint8)
+        return _Packed(windows, states)
+
+    def pack(table: pa.Table, answers: pa.Table) -> pa.Table:
+        packed = packed_of(_Windows(WordBlock(_in_order(table)[1]), window), _read(answers)["minimisers"])
+        lines = ((bucket, part, b"\n".join([packed.strings[i] for i in part.tolist()]))
+                 for bucket, part in _by_bucket(packed.keys, n_buckets))
+        return _rows(table["block"][0].as_py(), (
+            (bucket, len(text), pa.compress(text, "zstd", asbytes=True), packed.copies[part].tobytes())
+            for bucket, part, text in lines))
 
     def count(table: pa.Table) -> pa.Table:
-        strings, copies, ends = [], [], []
-        for size, blob, n in zip(*(table[c].to_pylist() for c in ("size", "strings", "copies"))):
-            strings += pa.decompress(blob, size, "zstd", asbytes=True).split(b"\n")
-            copies.append(np.frombuffer(n, np.uint8))
-            ends.append(len(strings))
-        again = repeated_windows(strings, np.concatenate(copies), window)
-        bits = [np.packbits(np.concatenate(again[a:b])).tobytes() for a, b in zip([0, *ends], ends)]
-        return pa.Table.from_arrays([table["block"].combine_chunks(), table["bucket"].combine_chunks(),
-                                     pa.array(bits, pa.binary())], names=["block", "bucket", "again"])
+        lines = b"\n".join([pa.decompress(blob, size, "zstd", asbytes=True) for size, blob in
+                            zip(table["size"].to_pylist(), table["strings"].to_pylist())])
+        copies = [np.frombuffer(x, np.uint8) for x in table["copies"].to_pylist()]
+        again, string_of = repeated_windows(lines, np.concatenate(copies), window)
+        cuts = np.searchsorted(string_of, np.cumsum([len(x) for x in copies])[:-1])
+        return _answers(table, "windows", [np.packbits(x) for x in np.split(again, cuts)])
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts = _in_order(table)
-        block = WordBlock(texts)
-        packed = _Packed(block, window, hot)
-        bits = dict(zip(answers["bucket"].to_pylist(), answers["again"].to_pylist()))
-        first = np.zeros(len(packed.strings) + 1, np.int64)  # of each string's windows in `again`
+        block, got = WordBlock(texts), _read(answers)
+        packed = packed_of(_Windows(block, window), got["minimisers"])
         n_windows = np.zeros(len(packed.strings), np.int64)
         np.maximum.at(n_windows, packed.string_of, packed.at + 1)
-        first[1:] = np.cumsum(n_windows)
+        first = np.append(0, np.cumsum(n_windows))  # of each string's windows in `again`
         again = np.zeros(first[-1], bool)
-        for bucket, part in packed.by_bucket(n_buckets):
+        for bucket, part in _by_bucket(packed.keys, n_buckets):
             size = n_windows[part]
-            got = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=int(size.sum()))
             to = np.repeat(first[part] - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
-            again[to] = got
-        hits = packed.windows[again[first[packed.string_of] + packed.at]] if len(packed.windows) else packed.windows
+            again[to] = np.unpackbits(np.frombuffer(got["windows"][bucket], np.uint8), count=len(to))
+        hits = packed.words[again[first[packed.string_of] + packed.at]]
         edge = np.zeros(len(block) + 1, np.int64)
         np.add.at(edge, hits, 1)
         np.add.at(edge, hits + window, -1)
@@ -249,10 +223,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             [ids, pa.array(n_words), pa.array(n_removed), pa.array(kept, pa.binary()).cast(pa.string())],
             names=["id", "n_words", "n_removed", "kept_text"])
 
-    blobs = rows.groupBy("block").applyInArrow(
-        pack, "bucket int, block int, size long, strings binary, copies binary")
-    answers = blobs.groupBy("bucket").applyInArrow(count, "block int, bucket int, again binary")
-    out = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    packed_type = "block int, bucket int, size long, strings binary, copies binary"
+    answer_type = "block int, bucket int, kind string, answer binary"
+    states = (rows.groupBy("block").applyInArrow(minimisers, packed_type)
+              .groupBy("bucket").applyInArrow(share, answer_type))
+    again = (rows.groupBy("block").cogroup(states.groupBy("block")).applyInArrow(pack, packed_type)
+             .groupBy("bucket").applyInArrow(count, answer_type))
+    out = rows.groupBy("block").cogroup(states.union(again).groupBy("block")).applyInArrow(
         remove, f"id {kind}, n_words long, n_removed long, kept_text string")
     return out.withColumnRenamed("id", id_col)
 
@@ -264,3 +241,24 @@ def _in_order(table: pa.Table) -> tuple[pa.Array, list[bytes | None]]:
     order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] if ids[i] is not None else 0,
                                                    texts[i] or b""))
     return table["id"].combine_chunks().take(pa.array(order, pa.int64())), [texts[i] for i in order]
+
+
+def _rows(block: int, parts: Iterator[tuple[int, int, bytes, bytes]]) -> pa.Table:
+    """What a block sends to each bucket."""
+    bucket, size, strings, copies = zip(*parts) if (parts := list(parts)) else ((), (), (), ())
+    return pa.table({"block": pa.array([block] * len(bucket), pa.int32()), "bucket": pa.array(bucket, pa.int32()),
+                     "size": pa.array(size, pa.int64()), "strings": pa.array(strings, pa.binary()),
+                     "copies": pa.array(copies, pa.binary())})
+
+
+def _answers(table: pa.Table, kind: str, answers: list[np.ndarray]) -> pa.Table:
+    """What a bucket sends back to each block."""
+    return pa.table({"block": table["block"], "bucket": table["bucket"], "kind": [kind] * len(table),
+                     "answer": pa.array([x.tobytes() for x in answers], pa.binary())})
+
+
+def _read(answers: pa.Table) -> dict[str, dict[int, bytes]]:
+    out: dict[str, dict[int, bytes]] = {"minimisers": {}, "windows": {}}
+    for kind, bucket, answer in zip(*(answers[c].to_pylist() for c in ("kind", "bucket", "answer"))):
+        out[kind][bucket] = answer
+    return out

@@ -77,26 +77,27 @@ class WordBlock:
 
     def __init__(self, texts: list[bytes | None], lower: bool = False):
         docs = [b" ".join((t.lower() if lower else t).split()) if t else b"" for t in texts]
-        self._set(docs)
+        self._set(b"\n".join([d for d in docs if d]))
+        full = np.fromiter(map(bool, docs), bool, len(docs))
+        self.first = self.first[np.append(0, np.cumsum(full))]
 
     @classmethod
-    def of_joined(cls, docs: list[bytes]) -> WordBlock:
-        """From texts whose words are already joined by single spaces."""
+    def of_lines(cls, data: bytes) -> WordBlock:
+        """From texts that are joined already; none is empty."""
         out = cls.__new__(cls)
-        out._set(docs)
+        out._set(data)
         return out
 
-    def _set(self, docs: list[bytes]) -> None:
-        counts = np.fromiter((d.count(b" ") + 1 if d else 0 for d in docs), np.int64, len(docs))
-        self.first = np.concatenate(([0], np.cumsum(counts)))
-        self.data = b"\n".join(d for d in docs if d)
-        self.buf = np.frombuffer(self.data, np.uint8)
-        if len(self.buf):
-            gaps = np.flatnonzero((self.buf == 32) | (self.buf == 10))
-            self.starts = np.concatenate(([0], gaps + 1))
-            self.ends = np.concatenate((gaps, [len(self.buf)]))
-        else:
+    def _set(self, data: bytes) -> None:
+        self.data, self.buf = data, np.frombuffer(data, np.uint8)
+        if not data:
             self.starts = self.ends = np.empty(0, np.int64)
+            self.first = np.zeros(1, np.int64)
+            return
+        gaps = np.flatnonzero((self.buf == 32) | (self.buf == 10))
+        self.starts = np.append(0, gaps + 1)
+        self.ends = np.append(gaps, len(data))
+        self.first = np.concatenate(([0], np.flatnonzero(self.buf[gaps] == 10) + 1, [len(self.starts)]))
 
     def __len__(self) -> int:
         return len(self.starts)
