@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import bpe, packing, substrings
+from tickvault.llm import bpe, copies, packing, substrings, vectors
+from tickvault.llm import sharding as sharding_tree
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,21 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, base_dir, "documents"), bpe.tokenizer_json())
+
+
+def exact_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of equal texts of each document; the older half of the ids is the indexed history."""
+    docs = _table(spark, base_dir, "documents")
+    return copies.mark_copies(docs, copies.older_half(docs))
+
+
+def sharding(spark: SparkSession, base_dir: str, n_shards: int = 8) -> DataFrame:
+    """The shard and slot of each document, and its shard if there were one more."""
+    out = sharding_tree.assign_shards(_table(spark, base_dir, "documents"), sharding_tree.shard_tree(n_shards),
+                                      sharding_tree.shard_tree(n_shards + 1))
+    return out.withColumn("law", F.lit("key"))
+
+
+def vector_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by inner product."""
+    return vectors.top_k(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
