@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import bpe, copies, packing, substrings, vectors
+from tickvault.llm import bpe, copies, languages, packing, scoring, substrings, vectors
 from tickvault.llm import sharding as sharding_tree
 
 
@@ -47,3 +47,17 @@ def sharding(spark: SparkSession, base_dir: str, n_shards: int = 8) -> DataFrame
 def vector_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one, by inner product."""
     return vectors.top_k(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, learned from the labelled ones that aren't held out."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = languages.held_out()
+    model = languages.fit(docs.filter(~held_out))
+    return languages.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of each document; a tenth by the checksum of the id is held out of training."""
+    training = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    return scoring.score_texts(_table(spark, base_dir, "documents"), training)
