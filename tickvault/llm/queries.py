@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import bpe, copies, languages, packing, scoring, substrings, vectors
+from tickvault.llm import bpe, copies, languages, near_copies, packing, scoring, substrings, vectors
 from tickvault.llm import sharding as sharding_tree
 
 
@@ -61,3 +61,8 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log10 probability of each document; a tenth by the checksum of the id is held out of training."""
     training = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
     return scoring.score_texts(_table(spark, base_dir, "documents"), training)
+
+
+def near_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The component of near copies of each document, and whether it is the one that stays."""
+    return near_copies.group_near_copies(_table(spark, base_dir, "documents"))
