@@ -29,6 +29,8 @@ def test_groups(spark, history):
     want = {(r[0], max(g := groups[_lower(r[1])]), len(g), r[0] == max(g),
              hashlib.sha256(_lower(r[1]).encode()).hexdigest()) for r in rows}
     got = mark_copies(docs, known).collect()
+    kept = mark_copies(docs, known).filter("kept").select("doc_id").collect()
+    assert sorted(r[0] for r in kept) == sorted(max(g) for g in groups.values())
     assert len(got) == len(rows) and {tuple(r) for r in got} == want
 
 

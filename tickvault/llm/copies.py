@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickvault.llm.blocks import count_for, texts_of
@@ -78,6 +78,7 @@ def text_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _merge(history: pa.Table, new: pa.Table) -> pa.Table:
     """Groups of one bucket: new ones that are members of the history join its groups."""
     columns = ["digest", "keep_id", "group_size"]
+    history = history.rename_columns([*columns, "bucket"])
     if not len(history) or not len(new):
         return pa.concat_tables([history.select(columns), new.select(columns)])
     known, asked = (np.frombuffer(b"".join(t["digest"].to_pylist()), np.uint8).reshape(-1, 32) for t in (history, new))
@@ -115,15 +116,16 @@ def mark_copies(docs: DataFrame, is_history: Column, id_col: str = "doc_id", tex
     text_digests(docs, id_col, text_col).write.parquet(path)
     rows = spark.read.parquet(path)
     n_buckets = count_for(rows.count(), BUCKET_DIGESTS)
-    bucket = F.pmod(F.xxhash64("digest"), F.lit(n_buckets))
     old = F.coalesce(is_history, F.lit(False))
 
-    def groups(part: DataFrame) -> DataFrame:
-        return (part.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-                .withColumn("bucket", bucket).groupBy("bucket"))
+    def groups(part: DataFrame, digest: str) -> GroupedData:
+        return (part.groupBy(digest).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+                .withColumn("bucket", F.pmod(F.xxhash64(digest), F.lit(n_buckets))).groupBy("bucket"))
 
     named = rows.withColumnRenamed("id", id_col).withColumn("old", old).withColumnRenamed(id_col, "id")
-    merged = groups(named.filter("old")).cogroup(groups(named.filter("not old"))).applyInArrow(
+    # The names differ, as Spark would read a column that both sides share only once.
+    history = named.filter("old").withColumnRenamed("digest", "known_digest")
+    merged = groups(history, "known_digest").cogroup(groups(named.filter("not old"), "digest")).applyInArrow(
         _merge, f"digest binary, keep_id {docs.schema[id_col].dataType.simpleString()}, group_size long")
     return rows.join(merged, "digest").select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -17,7 +17,7 @@ that no bucket grows with them.  Equal strings of a block travel once.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +136,7 @@ def _equal_bytes(block: WordBlock, a: np.ndarray, b: np.ndarray, window: int) ->
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35,
                    block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES,
-                   hot_strings: int = HOT_STRINGS) -> DataFrame:
+                   hot_strings: int = HOT_STRINGS, carry: Sequence[str] = ()) -> DataFrame:
     """Per document: its id, ``n_words``, ``n_removed`` and ``kept_text``.
 
     A word goes if a window that covers it also starts anywhere else in the
@@ -144,10 +144,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     judged on the input.  ``kept_text`` is the remaining words joined by one
     space.  A null or empty text has no words and an empty kept text; texts
     shorter than a window stay whole; repeated rows count as further
-    documents.  Other columns are ignored; an empty table gives no rows.
+    documents.  The columns named in ``carry`` follow unchanged, others are
+    left out; an empty table gives no rows.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    carried = [f"carried_{i}" for i in range(len(carry))]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       *(F.col(f"`{c}`").alias(x) for c, x in zip(carry, carried)))
     total = text_bytes(rows, "text")
     n_buckets = count_for(total, bucket_bytes)
     rows = rows.withColumn("block", block_of("id", count_for(total, block_bytes)))
@@ -189,7 +192,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return _answers(table, "windows", [np.packbits(x) for x in np.split(again, cuts)])
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, texts = _in_order(table)
+        table, texts = _in_order(table)
         block, got = WordBlock(texts), _read(answers)
         packed = packed_of(_Windows(block, window), got["minimisers"])
         n_windows = np.zeros(len(packed.strings), np.int64)
@@ -220,8 +223,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept.append(b" ".join([block.data[block.starts[a]:block.ends[b - 1]]
                                        for a, b in zip(stay[::2], stay[1::2])]))
         return pa.Table.from_arrays(
-            [ids, pa.array(n_words), pa.array(n_removed), pa.array(kept, pa.binary()).cast(pa.string())],
-            names=["id", "n_words", "n_removed", "kept_text"])
+            [table["id"], pa.array(n_words), pa.array(n_removed), pa.array(kept, pa.binary()).cast(pa.string()),
+             *(table[c] for c in carried)], names=["id", "n_words", "n_removed", "kept_text", *carried])
 
     packed_type = "block int, bucket int, size long, strings binary, copies binary"
     answer_type = "block int, bucket int, kind string, answer binary"
@@ -230,17 +233,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = (rows.groupBy("block").cogroup(states.groupBy("block")).applyInArrow(pack, packed_type)
              .groupBy("bucket").applyInArrow(count, answer_type))
     out = rows.groupBy("block").cogroup(states.union(again).groupBy("block")).applyInArrow(
-        remove, f"id {kind}, n_words long, n_removed long, kept_text string")
-    return out.withColumnRenamed("id", id_col)
+        remove, ", ".join([f"id {kind}, n_words long, n_removed long, kept_text string",
+                           *(f"{x} {docs.schema[c].dataType.simpleString()}" for c, x in zip(carry, carried))]))
+    return out.toDF(id_col, "n_words", "n_removed", "kept_text", *carry)
 
 
-def _in_order(table: pa.Table) -> tuple[pa.Array, list[bytes | None]]:
-    """Ids and texts of a block, in an order that every reading of it shares."""
+def _in_order(table: pa.Table) -> tuple[pa.Table, list[bytes | None]]:
+    """A block and its texts, in an order that every reading of it shares."""
     texts = texts_of(table["text"])
     ids = table["id"].to_pylist()
     order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] if ids[i] is not None else 0,
                                                    texts[i] or b""))
-    return table["id"].combine_chunks().take(pa.array(order, pa.int64())), [texts[i] for i in order]
+    return table.take(pa.array(order, pa.int64())), [texts[i] for i in order]
 
 
 def _rows(block: int, parts: Iterator[tuple[int, int, bytes, bytes]]) -> pa.Table:
