@@ -8,10 +8,11 @@ share of equal registers, corrected for accidental collisions, estimates the
 similarity and drops what is far below the threshold; the rest is confirmed
 on the full sets.
 
-Equal sets are one node of the graph.  Not all pairs of a band are compared:
-first each node meets the smallest of its band, and then only nodes that are
-still in different components.  Rounds go on until no untested pair is left
-between components, so the components are those of all links.
+Equal sets are one node of the graph.  First each node meets the likeliest of
+the smallest nodes of its bands, which joins most near copies.  Then each
+band's nodes outside its first component are compared with all of the band, in
+cells of bounded size that return only which components are linked.  So the
+components are those of all links, and no pairs within a group are listed.
 """
 
 from __future__ import annotations
@@ -133,20 +134,31 @@ def _links(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
             .mapInArrow(run, f"a {kind}, b {kind}"))
 
 
-def _between_components(bands: DataFrame, nodes: DataFrame, most: int, kind: str) -> DataFrame:
-    """Pairs of a band's nodes from different components: the ``most`` likeliest of each node and cell.
+def _shared(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each set of ``one`` with each of ``two``."""
+    codes = np.intersect1d(np.concatenate(one), np.concatenate(two))
+    out = np.zeros((len(one), len(two)), np.float32)
+    for lo in range(0, len(codes), 8192):
+        part = codes[lo:lo + 8192]
+        held = [np.zeros((len(sets), len(part)), np.float32) for sets in (one, two)]
+        for matrix, sets in zip(held, (one, two)):
+            for row, own in zip(matrix, sets):
+                own = own[np.searchsorted(own, part[0]):np.searchsorted(own, part[-1], side="right")]
+                at = np.searchsorted(part, own)
+                row[at[part[at] == own]] = 1
+        out += held[0] @ held[1].T
+    return out
 
-    ``cut`` tells that a node has more.  The nodes outside the band's first
-    component are compared with all, in cells of bounded size.
-    """
+
+def _between_components(bands: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
+    """Pairs (a, b) of components that some link between nodes of one band joins."""
     split = bands.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).filter("main <> last")
     rows = bands.join(split, "band").select("band", "node", "component", (F.col("component") != F.col("main")).alias("other"))
     sizes = rows.groupBy("band").agg(F.ceil(F.count("*") / CELL).alias("all_parts"),
                                      F.ceil(F.sum(F.col("other").cast("int")) / CELL).alias("other_parts"))
-    rows = rows.join(sizes, "band").join(nodes.select("node", "registers"), "node")
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    columns = ["band", "node", "component", "registers"]
+    rows, columns = rows.join(sizes, "band"), ["band", "node", "component"]
     cells = (rows.select(*columns, F.lit(False).alias("asks"), part("all_parts").alias("i"), every("other_parts").alias("j"))
              .union(rows.filter("other").select(*columns, F.lit(True), every("all_parts"), part("other_parts"))))
     n = F.lit(max(1, bands.count() // CELLS_ROWS))
@@ -156,29 +168,46 @@ def _between_components(bands: DataFrame, nodes: DataFrame, most: int, kind: str
         keys = np.stack([table[c].to_numpy() for c in ("band", "i", "j")])
         registers, asks = _registers(table["registers"]), table["asks"].to_numpy()
         node, component = (np.array(table[c].to_pylist()) for c in ("node", "component"))
+        packed, sizes, sets = table["packed"], table["size"].to_pylist(), {}
+
+        def sets_of(rows: np.ndarray) -> list[np.ndarray]:
+            new = {node[i]: i for i in rows if node[i] not in sets}
+            texts = [pa.decompress(packed[int(i)].as_buffer(), sizes[i], "zstd", asbytes=True) for i in new.values()]
+            sets.update(zip(new, shingle_sets(texts)))
+            return [sets[node[i]] for i in rows]
+
+        found = set()
         cuts = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
-        found = []
         for lo, hi in zip([0, *cuts], [*cuts, len(table)]):
             one, two = (np.flatnonzero(x) + lo for x in (asks[lo:hi], ~asks[lo:hi]))
             if not len(one) or not len(two):
                 continue
-            estimate = _estimate(registers[one][:, None], registers[two][None])
-            estimate[component[one][:, None] == component[two]] = 0
-            if estimate.max() < LEAST_ESTIMATE:
-                continue
-            order = np.lexsort((np.broadcast_to(node[two], estimate.shape), -estimate), axis=1)
-            ok = np.take_along_axis(estimate, order, axis=1) >= LEAST_ESTIMATE
-            x, y = np.nonzero(ok[:, :most])
-            found.append((node[one[x]], node[two[order[x, y]]], estimate[x, order[x, y]], ok.sum(axis=1)[x] > most))
-        a, b, estimate, cut = (np.concatenate(x) for x in zip(*found)) if found else ([], [], [], [])
-        kinds = table["node"].type
-        return pa.table({"a": pa.array(a, kinds), "b": pa.array(b, kinds), "estimate": pa.array(estimate, pa.float64()),
-                         "cut": pa.array(cut, pa.bool_())})
+            likely = _estimate(registers[one][:, None], registers[two][None]) >= LEAST_ESTIMATE
+            likely &= component[one][:, None] != component[two]
+            x, y = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+            if len(x):
+                a, b = sets_of(one[x]), sets_of(two[y])
+                shared = _shared(a, b)
+                union = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b]) - shared
+                i, j = np.nonzero((OF * shared >= SHARE * union) & likely[np.ix_(x, y)])
+                found.update(zip(component[one[x[i]]].tolist(), component[two[y[j]]].tolist()))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, table["node"].type), "b": pa.array(b, table["node"].type)})
+
+    return (cells.join(nodes, "node").withColumn("batch", F.pmod(F.xxhash64("band", "i", "j"), n)).groupBy("batch")
+            .applyInArrow(run, f"a {kind}, b {kind}"))
+
+
+def _packed(texts: DataFrame, kind: str) -> DataFrame:
+    """Texts compressed one by one, with their size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = texts_of(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array([len(t) for t in texts], pa.int64()),
+                 pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())], names=["node", "size", "packed"])
 
-    found = (cells.withColumn("batch", F.pmod(F.xxhash64("band", "i", "j"), n)).groupBy("batch")
-             .applyInArrow(run, f"a {kind}, b {kind}, estimate double, cut boolean"))
-    return (found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.max("estimate").alias("estimate"), F.max("cut").alias("cut")))
+    return texts.select("node", "text").mapInArrow(run, f"node {kind}, size long, packed binary")
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,33 +235,22 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     bands = land(bands.join(shared, "band").select("band", "node", "first").distinct(), "bands")
     candidates = bands.select("node").distinct()
     nodes = land(nodes.join(candidates, "node").select("node", "registers"), "registers")
-    texts = land(docs.withColumnRenamed("id", "node").join(candidates, "node"), "texts")
+    texts = land(docs.filter("text is not null").withColumnRenamed("id", "node").join(candidates, "node"), "texts")
 
     # Each node and the likeliest of the first nodes of its bands.
     best = Window.partitionBy("b").orderBy(F.desc("estimate"), "a")
     pairs = _with_estimate(bands.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), nodes, kind)
     pairs = land(pairs.withColumn("place", F.row_number().over(best)).filter("place = 1").select("a", "b"), "pairs")
-    tested = pairs
     labels = components(_links(pairs, texts, kind))
-    most = 1
-    while True:
-        named = land(_label(bands.select("band", "node"), labels, "node"), "bands")
-        found = land(_between_components(named, nodes, most, kind), "pairs")
-        pairs = land(found.select("a", "b").join(tested, ["a", "b"], "anti"), "pairs")
-        if pairs.isEmpty():
-            if not found.filter("cut").isEmpty():
-                most *= 4
-                continue
-            break
-        # Link the components that hold the linked nodes.
-        links = _links(pairs, texts, kind)
-        links = _label(_label(links, labels, "a").select(F.col("component").alias("a"), "b"), labels, "b")
-        joined = components(links.select("a", F.col("component").alias("b")))
-        moved = labels.join(joined.select(F.col("node").alias("component"), F.col("component").alias("to")), "component", "left")
-        labels = land(moved.select("node", F.coalesce("to", "component").alias("component"))
-                      .union(joined.join(labels, "node", "anti").select("node", "component")), "labels")
-        tested = land(tested.union(pairs), "tested")
-        most *= 4
+
+    # What is still apart in a band, on the full sets.
+    named = land(_label(bands.select("band", "node"), labels, "node"), "bands")
+    apart = named.join(named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y"), "band")
+    few = texts.join(apart.select("node").distinct(), "node", "semi")
+    joined = components(_between_components(named, nodes.join(_packed(few, kind), "node"), kind))
+    renamed = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    labels = land(_label(candidates, labels, "node").join(renamed, "component", "left")
+                  .select("node", F.coalesce("to", "component").alias("component")), "labels")
 
     of = _label(members, labels, "node").groupBy("id").agg(F.min("component").alias("component_id"))
     out = signatures.select("id", "n_shingles").join(of, "id", "left")
