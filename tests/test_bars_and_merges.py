@@ -153,11 +153,11 @@ def test_bar_merge_resumes_from_stage_after_a_stop(spark, feed, monkeypatch):
     real_record = merges._record
     calls = []
 
-    def stop_before_merged_record(spark_, log_path, batch, step):
+    def stop_before_merged_record(spark_, log_path, batch, step, version):
         if step == "merged" and batch == "2024-03-03":
             raise RuntimeError("stopped")  # the run dies before recording the copy
         calls.append((batch, step))
-        real_record(spark_, log_path, batch, step)
+        real_record(spark_, log_path, batch, step, version)
 
     monkeypatch.setattr(merges, "_record", stop_before_merged_record)
     with pytest.raises(RuntimeError):
@@ -173,14 +173,64 @@ def test_history_merge_equals_single_pass(spark, data_root, folder):
     from tickvault.operators.profiles import profile_history
     from tickvault.sources.tables import Feeds
     feed = Feeds(spark, f"{data_root}/{folder}").profile_feed
-    root = fresh_dir(spark, "history")
-    # Stop after two months, then resume: closed versions are only ever appended.
-    merges.merge_profile_history(spark, feed, root, buckets=4, stop_after=2)
-    first_closed = sorted(map(tuple, merges.read_history(spark, root)
-                              .where("NOT is_current").collect()))
-    out = merges.merge_profile_history(spark, feed, root, buckets=4)
-    cols = merges.HISTORY_COLUMNS
-    assert _rows(out, cols) == _rows(profile_history(feed), cols)
-    later_closed = sorted(map(tuple, merges.read_history(spark, root)
-                              .where("NOT is_current").collect()))
-    assert set(first_closed) <= set(later_closed)
+    root, cols = fresh_dir(spark, "history"), merges.HISTORY_COLUMNS
+    # Every third fetch lands late, with a time before others that are merged already.
+    merges.merge_profile_history(spark, feed.where("fetch_id % 3 <> 0"), root)
+    want = _rows(profile_history(feed), cols)
+    assert _rows(merges.merge_profile_history(spark, feed, root), cols) == want
+    assert _rows(merges.merge_profile_history(spark, feed, root), cols) == want  # nothing new
+
+
+def test_rows_that_land_later_in_a_merged_day_count(spark, feed):
+    root = fresh_dir(spark, "merge-late")
+    merges.merge_bars_by_fetch_day(spark, feed.where("hour(fetched_at) < 12 AND simbolo <> 'AAA'"), root)
+    assert _rows(merges.merge_bars_by_fetch_day(spark, feed, root), COLS) == brute_current(FEED)
+
+
+def test_profiles_that_land_later_in_a_merged_month_count(spark):
+    feed = spark.createDataFrame(PROFILES, schemas.PROFILE_FEED)
+    root = fresh_dir(spark, "upsert-late")
+    merges.upsert_profiles_by_fetch_month(spark, feed.where("fetch_id <> 3"), root, buckets=4)
+    got = {r["ticker"]: r["longName"] for r in merges.upsert_profiles_by_fetch_month(spark, feed, root, buckets=4).collect()}
+    assert got == {"AAA": "A Corp 2", "CCC": 'C "quoted" Ltd'}
+
+
+def test_a_failed_read_leaves_stored_rows(spark, feed, monkeypatch):
+    root = fresh_dir(spark, "merge-failed-read")
+    merges.merge_bars_by_fetch_day(spark, feed, root, stop_after=1)
+    before = _rows(spark.read.parquet(f"{root}/bars"), COLS)
+
+    def fail(*_):
+        raise OSError("the store doesn't answer")  # made up for the test
+
+    with monkeypatch.context() as m:
+        m.setattr(merges, "_exists", fail)
+        with pytest.raises(OSError):
+            merges.merge_bars_by_fetch_day(spark, feed, root)
+    assert _rows(spark.read.parquet(f"{root}/bars"), COLS) == before
+
+
+def test_only_json_objects_are_payloads(spark):
+    from tickvault.functions.columns import profile_map
+    good = ['{"a": 1}', ' {"a": "x, y"} ', "{}"]
+    bad = ["{'a':1}", '{"a":1} xx', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":', "", "null", "[1]", '[{"a":1}]', "1", None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(good + bad)], "i int, p string")
+    assert sorted(r.i for r in df.where(profile_map("p").isNotNull()).collect()) == list(range(len(good)))
+
+
+def test_refresh_after_models_were_stored_as_tables(spark, data_root):
+    from tickvault.plans import warehouse
+    from tickvault.sources.tables import Feeds
+    f, root = Feeds(spark, f"{data_root}/sf0.001"), fresh_dir(spark, "persisted")
+    spark.sql("CREATE OR REPLACE VIEW unrelated_view AS SELECT 1 AS x")
+    want = None
+    for _ in range(2):
+        rows = sorted(map(str, warehouse.refresh(spark, f.symbol_lines, f.price_feed, f.profile_feed,
+                                                 fresh_dir(spark, "refresh")).collect()))
+        assert rows and (want is None or rows == want)
+        want = rows
+        warehouse.build(spark, spark.table("tickers"), spark.table("operacoes"), spark.table("info"), root, persist=True)
+    warehouse.reset_warehouse(spark)
+    assert not any(spark.catalog.tableExists(n) for n in warehouse.MODELS + warehouse.TABLES)
+    assert spark.table("unrelated_view").count() == 1
+    spark.sql("DROP VIEW unrelated_view")

@@ -123,9 +123,13 @@ def profile_map(payload: str | Column) -> Column:
     """Parse a provider payload into a string map; null unless a JSON object.
 
     Numbers keep the text they were written with (1200, 164000.0), strings have
-    their escapes decoded, and nested values stay as JSON text.
+    their escapes decoded, and nested values stay as JSON text.  The payload is
+    read as the only element of an array, which rejects text after the object
+    and a second object; single quotes aren't JSON either.
     """
-    return F.from_json(_col(payload), "map<string,string>")
+    one = F.from_json(F.concat(F.lit("["), _col(payload), F.lit("]")), "array<map<string,string>>",
+                      {"allowSingleQuotes": "false"})
+    return F.when(F.size(one) == 1, F.try_element_at(one, F.lit(1)))
 
 
 def profile_field(payload_map: str | Column, key: str, default: str | None = "N/A") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.columns import exchange_class, nan_to_null, profile_map, trading_day
+from tickvault.functions.columns import exchange_class, nan_to_null, profile_map, strip_unicode, trading_day
 from tickvault.operators.bars import newest_fetch_order
 
 PRICE_RULES = ["symbol", "date", "price_missing", "price_range"]
@@ -22,7 +22,7 @@ def quarantine_reason(feed: DataFrame) -> DataFrame:
     nonpos = (F.col("Open") <= 0) | (F.col("High") <= 0) | (F.col("Low") <= 0) | (F.col("Close") <= 0)
     bad_range = (nonpos | (F.col("Low") > F.least("Open", "Close"))
                  | (F.col("High") < F.greatest("Open", "Close")))
-    reason = (F.when(F.col("simbolo").isNull() | (F.trim("simbolo") == ""), "symbol")
+    reason = (F.when(F.col("simbolo").isNull() | (strip_unicode("simbolo") == ""), "symbol")
               .when(day.isNull() | F.weekday(day).isin(5, 6), "date")
               .when(missing, "price_missing")
               .when(bad_range, "price_range"))

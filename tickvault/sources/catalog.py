@@ -41,12 +41,16 @@ def publish_persistent(spark: SparkSession, df: DataFrame, name: str, root: str)
 
 
 def drop_owned(spark: SparkSession, views: list[str], tables: list[str]) -> None:
-    """Drop the named views first, then the named tables; others are untouched."""
+    """Drop the named objects, views before tables; others are untouched.
+
+    A model may be stored as a view or as a table, so each is dropped as what
+    it is.
+    """
     for v in views:
         spark.catalog.dropTempView(v)
-        spark.sql(f"DROP VIEW IF EXISTS {_quote(v)}")
-    for t in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(t)}")
+    kinds = {n: spark.catalog.getTable(n).tableType for n in [*views, *tables] if spark.catalog.tableExists(n)}
+    for name in sorted(kinds, key=lambda n: kinds[n] != "VIEW"):
+        spark.sql(f"DROP {'VIEW' if kinds[name] == 'VIEW' else 'TABLE'} IF EXISTS {_quote(name)}")
 
 
 def list_objects(spark: SparkSession) -> DataFrame:
