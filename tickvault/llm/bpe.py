@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED = 800_000  # fragments that a Python worker remembers
-PORTION = 12 << 20  # bytes of text handled at a time
+CACHED = 300_000  # fragments that a Python worker remembers
+PORTION = 6 << 20  # bytes of text handled at a time
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -166,6 +166,7 @@ class FragmentEncoder:
                 coded = fragments.dictionary_encode()
                 ids = pa.array(self.look_up(_values(coded.dictionary)), pa.binary()).take(coded.indices)
                 yield lo, _regroup(ids, first)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The tokens joined by single spaces, as the library shows a vocabulary without a decoder."""

@@ -142,7 +142,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     x = np.zeros((len(sample), CELLS), np.float32)
     for row, r in zip(x, sample):
         row[np.frombuffer(r.cells, np.uint16)] = np.frombuffer(r.counts, np.float32)
-    x = model.features(x)
+    for lo in range(0, len(x), AT_ONCE):  # in place: the sample is the largest thing the driver holds
+        x[lo:lo + AT_ONCE] = model.features(x[lo:lo + AT_ONCE])
     y = np.array([languages.index(r.lang) for r in sample])
     aside = np.random.default_rng(1).random(len(y)) < (0.2 if len(y) >= 50 else 0)
     model.weights = train_ftrl(x[~aside], y[~aside], len(languages))
