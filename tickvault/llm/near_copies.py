@@ -33,9 +33,9 @@ SHINGLE, REGISTERS, ROWS = 5, 128, 4
 SHARE, OF = 75, 100  # texts are linked if OF * intersection >= SHARE * union
 LEAST_ESTIMATE = SHARE / OF - 5 * (SHARE / OF * (1 - SHARE / OF) / REGISTERS) ** 0.5  # five standard deviations
 COLLISION = 0.17 / 1024  # chance that two different minima are stored alike
-PORTION = 8 << 20
+PORTION = 4 << 20
 CELL = 512  # nodes of a band compared with so many others at a time
-CELLS_ROWS = 20_000  # rows of cells that are handled together
+CELLS_ROWS = 8_000  # rows of cells that are handled together
 
 
 def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
