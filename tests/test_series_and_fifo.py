@@ -91,7 +91,7 @@ def test_fifo_matches_lot_queue(spark):
               "tipo_movimento string")
     got = {r.simbolo: (r.bought, r.sold, r.matched, r.unmatched_sold, r.open_shares,
                        r.realized_gain)
-           for r in trades.fifo_realized_gain(valued).collect()}
+           for r in trades.fifo_realized_gain(valued, valued).collect()}
     want = brute_fifo(rows)
     assert set(got) == set(want)
     for sym, w in want.items():
@@ -117,3 +117,45 @@ def test_ewma_volatility_exact_on_long_series(spark):
     assert set(got) == set(want)
     for k, w in want.items():
         assert math.isclose(got[k], w, rel_tol=1e-9, abs_tol=1e-12), k
+
+
+def test_fifo_counts_shares_without_a_bar(spark):
+    day = dt.date(2024, 1, 2)
+    schema = "simbolo string, data date, tipo_movimento string, quantidade int"
+    # Made-up trades: AAA's second buy and all of BBB's trades have no bar.
+    staged = spark.createDataFrame([("AAA", day, "buy", 5), ("AAA", day + dt.timedelta(days=1), "buy", 7),
+                                    ("BBB", day, "sell", 3)], schema)
+    valued = staged.where("simbolo = 'AAA' and quantidade = 5").selectExpr("*", "10D as valor_fechamento")
+    got = {r.simbolo: (r.bought, r.sold, r.unpriced_bought, r.unpriced_sold, r.realized_gain)
+           for r in trades.fifo_realized_gain(valued, staged).collect()}
+    assert got == {"AAA": (5, 0, 7, 0, 0.0), "BBB": (0, 0, 0, 3, 0.0)}
+
+
+def test_dividend_adjustment_of_a_long_series(spark):
+    rng = random.Random(3)
+    start = dt.date(1990, 1, 1)
+    rows = [(start + dt.timedelta(days=i), "LONG", rng.uniform(10, 20), 0.01 if i % 60 == 7 else 0.0)
+            for i in range(10_000)]
+    df = spark.createDataFrame(rows, "data date, simbolo string, Close double, Dividends double")
+    got = {r.data: r.adj_factor for r in series.dividend_adjusted(df).collect()}
+    factor = 1.0
+    for i in reversed(range(len(rows))):
+        assert math.isclose(got[rows[i][0]], factor, rel_tol=1e-9)
+        if i and rows[i][3]:
+            factor *= 1 - rows[i][3] / rows[i - 1][2]
+    assert len(got) == len(rows)
+
+
+def test_asof_price_with_a_far_off_trade_day(spark):
+    bars = spark.createDataFrame([(dt.date(2024, 1, 2), "AAA", 10.0), (dt.date(2024, 1, 5), "AAA", 12.0)],
+                                 "data date, simbolo string, Close double")
+    # Made-up trades, one with a mistyped year.
+    ledger = spark.createDataFrame([(d, "AAA", "buy", 2) for d in
+                                    ("2024-01-01", "2024-01-04", "2024-01-05", "9999-12-31", "9999-12-31")]
+                                   + [("2024-01-04", "BBB", "buy", 1)],
+                                   "Date string, simbolo string, actions string, quantity int")
+    got = sorted((str(r.data), r.simbolo, r.Close, r.valor) for r in trades.trade_asof_price(bars, ledger).collect()
+                 if r.Close is not None)
+    assert got == [("2024-01-04", "AAA", 10.0, 20.0), ("2024-01-05", "AAA", 12.0, 24.0)] \
+        + [("9999-12-31", "AAA", 12.0, 24.0)] * 2
+    assert trades.trade_asof_price(bars, ledger).count() == 6

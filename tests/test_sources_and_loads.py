@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickvault import schemas
-from tickvault.plans.loads import EmptyInputError, price_load, profile_load
+from tickvault.plans import market, warehouse
+from tickvault.plans.loads import EmptyInputError, extract_price_bars, price_load, profile_load
+from tickvault.plans.seeds import write_by_day
 from tickvault.session import fresh_dir
 from tickvault.sources.catalog import replace_table
 from tickvault.sources.csv_io import SeedHeaderError, read_csv_seed, write_csv
 from tickvault.sources.symbol_folders import read_symbol_folders, write_symbol_folders
+from tickvault.sources.tables import Feeds
 
 
 def test_symbol_folders_keep_names_exactly(spark):
@@ -142,3 +145,28 @@ def test_validation_splits_clean_and_quarantine(spark, data_root):
     assert pay.quarantine.where("status <> 'unparsable'").isEmpty()
     assert "payload" in pay.quarantine.columns
     assert pay.quarantine.count() + pay.clean.count() == f.profile_feed.count()
+
+
+def test_trailing_filter_reaches_the_scan_below_the_aggregate(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    _, extracted = extract_price_bars(Feeds(spark, base).symbol_lines, Feeds(spark, base).price_feed, "2024-12-31")
+    for out in (market.trailing_prices(spark, base), extracted):
+        execution = out._jdf.queryExecution()
+        assert "GreaterThanOrEqual(Date,2024-01-01), LessThan(Date,2025-01-01)" in execution.executedPlan().toString()
+        above, _, below = execution.optimizedPlan().toString().partition("Aggregate")
+        assert "Filter" not in above and "Join" not in above and "Filter" in below
+
+
+def test_day_partitions_hold_few_files(spark):
+    path = f"{fresh_dir(spark, 'days')}/prices"
+    df = spark.range(0, 6000, 1, 12).selectExpr("id", "date_add(date'2024-01-01', int(id % 3)) as data")
+    write_by_day(df, path, files_per_day=2)
+    files = spark.read.parquet(path).selectExpr("data", "input_file_name() as f").distinct().groupBy("data").count()
+    assert len(rows := files.collect()) == 3 and all(r["count"] <= 2 for r in rows)
+    assert spark.read.parquet(path).count() == 6000
+
+
+def test_models_take_calendar_bounds(spark, data_root):
+    f = Feeds(spark, f"{data_root}/sf0.001")
+    days = warehouse.build_models(spark, f.price_feed, f.operacoes, f.info, "2024-02-28", "2030-01-01")["calendar"]
+    assert tuple(map(str, days.selectExpr("min(date)", "max(date)").first())) == ("2024-02-28", "2030-01-01")

@@ -80,12 +80,18 @@ def extract_bars(current: DataFrame, symbols: DataFrame | None = None) -> DataFr
     return bars.select(*BAR_COLUMNS)
 
 
-def trailing(bars: DataFrame, as_of: str, months: int = 12,
-             day: str | Column | None = None) -> DataFrame:
-    """Bars with ``as_of - months < day <= as_of`` (calendar-month arithmetic)."""
-    d = trading_day("Date") if day is None else (F.col(day) if isinstance(day, str) else day)
+def trailing(feed: DataFrame, as_of: str, months: int = 12) -> DataFrame:
+    """Feed rows with ``as_of - months < day <= as_of`` (calendar-month arithmetic).
+
+    Deliveries of one bar share its day, so cutting the feed before bars are
+    resolved gives the same bars and sorts and shuffles only the window.  The
+    range on the raw text reaches the Parquet scan, which skips row groups.
+    """
     end = F.lit(as_of).cast("date")
-    return bars.where((d > F.add_months(end, -months)) & (d <= end))
+    start = F.add_months(end, -months)
+    day, text = trading_day("Date"), F.col("Date")
+    return feed.where((text >= F.date_add(start, 1).cast("string")) & (text < F.date_add(end, 1).cast("string"))
+                      & (day > start) & (day <= end))
 
 
 def usable_prints(ticks: DataFrame, require_positive_size: bool = False) -> DataFrame:

@@ -161,10 +161,11 @@ def dividend_adjusted(current: DataFrame) -> DataFrame:
          .withColumn("bad_dividend", F.coalesce(F.col("raw") <= 0, F.lit(False)))
          .withColumn("f", F.when(F.col("raw").isNull() | (F.col("raw") <= 0), F.lit(1.0))
                      .otherwise(F.col("raw"))))
-    later = w.rowsBetween(1, Window.unboundedFollowing)
-    factors = F.reverse(F.collect_list("f").over(later))
-    adj = F.aggregate(factors, F.lit(1.0), lambda acc, x: acc * x)
-    return (s.withColumn("adj_factor", adj)
+    # A running product from the last day backwards, up to the day after.
+    later = (Window.partitionBy("simbolo").orderBy(F.desc("data"))
+             .rowsBetween(Window.unboundedPreceding, 0))
+    s = s.withColumn("from_here", F.product("f").over(later))
+    return (s.withColumn("adj_factor", F.coalesce(F.lead("from_here").over(w), F.lit(1.0)))
             .select("data", "simbolo", "Close", "Dividends", "adj_factor",
                     (F.col("Close") * F.col("adj_factor")).alias("adj_close"), "bad_dividend"))
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tickvault.functions.columns import strip_unicode, trade_value, trading_day
 
 
-def normalized_side() -> F.Column:
+def normalized_side(column: str = "actions") -> F.Column:
     """'buy' or 'sell' ignoring case and surrounding whitespace; null otherwise."""
-    s = F.lower(strip_unicode("actions"))
+    s = F.lower(strip_unicode(column))
     return F.when(s.isin("buy", "sell"), s)
 
 
@@ -151,29 +151,23 @@ def gain_leaderboard(valued: DataFrame, k: int = 10) -> DataFrame:
                       .cast("int").alias("rank"), "simbolo", "ganho", "trades")
 
 
-def asof_days(bar_days: DataFrame, until) -> DataFrame:
-    """For each symbol and day from its first bar to ``until``: the latest bar day on or before it.
+def trade_asof_price(current: DataFrame, operacoes: DataFrame) -> DataFrame:
+    """Each trade priced at its symbol's latest bar on or before the trade day.
 
-    Built from bars alone (one row per symbol and calendar day), so trades can
-    be priced with an equi-join instead of a range join or a per-symbol sort
-    of every trade.
+    Each symbol's bar days and distinct trade days form one series, over which
+    the last bar is carried forward; trades then meet it in an equi-join.  No
+    row is made for a day without a bar or a trade, however far apart they are.
     """
-    w = Window.partitionBy("simbolo").orderBy("bar_day")
-    nxt = F.lead("bar_day").over(w)
-    spans = bar_days.select("simbolo", "bar_day", "Close",
-                            F.coalesce(F.date_sub(nxt, 1), F.greatest(F.col("bar_day"), until)).alias("last"))
-    return spans.select("simbolo", "bar_day", "Close",
-                        F.explode(F.sequence("bar_day", "last")).alias("data"))
-
-
-def trade_asof_price(current: DataFrame, operacoes: DataFrame) -> DataFrame:
-    """Each trade priced at its symbol's latest bar on or before the trade day."""
     trades = (operacoes.select(trading_day("Date").alias("data"), "simbolo", "actions", "quantity")
               .where(F.col("simbolo").isNotNull() & F.col("data").isNotNull()))
-    bar_days = (current.where(F.col("Close").isNotNull())
-                .select("simbolo", F.col("data").alias("bar_day"), "Close"))
-    until = trades.agg(F.max("data")).scalar()
-    asof = asof_days(bar_days, until)
+    bars = (current.where(F.col("Close").isNotNull())
+            .select("simbolo", "data", F.struct(F.col("data").alias("bar_day"), "Close").alias("bar")))
+    days = trades.select("simbolo", "data").distinct().withColumn("traded", F.lit(True))
+    # One row per symbol and day, so a bar of the trade day itself counts.
+    series = bars.join(days, ["simbolo", "data"], "full")
+    upto = Window.partitionBy("simbolo").orderBy("data").rowsBetween(Window.unboundedPreceding, 0)
+    asof = (series.withColumn("bar", F.last("bar", ignorenulls=True).over(upto)).where("traded")
+            .select("simbolo", "data", "bar.bar_day", "bar.Close"))
     j = trades.join(asof, ["simbolo", "data"], "left")
     return j.select("data", "simbolo", "actions", "quantity", "bar_day", "Close",
                     F.datediff("data", "bar_day").cast("int").alias("stale_days"),
@@ -191,7 +185,15 @@ def trades_without_bars(feed: DataFrame, operacoes: DataFrame) -> DataFrame:
     return bad.unionByName(no_bar)
 
 
-def fifo_realized_gain(valued: DataFrame) -> DataFrame:
+def _side_totals(trades: DataFrame, *keys: str) -> DataFrame:
+    """Bought (``b``) and sold (``s``) quantity per key, for rows that have a quantity."""
+    side, quantity = normalized_side("tipo_movimento"), F.col("quantidade").cast("bigint")
+    total = lambda name: F.coalesce(F.sum(F.when(side == name, quantity)), F.lit(0))
+    return (trades.where(quantity.isNotNull() & side.isNotNull()).groupBy(*keys)
+            .agg(total("buy").alias("b"), total("sell").alias("s")))
+
+
+def fifo_realized_gain(valued: DataFrame, staged_trades: DataFrame) -> DataFrame:
     """Realized gain per symbol with first-in-first-out lot matching at bar closes.
 
     Trades are valued at their bar's close and netted to one buy and one sell
@@ -200,15 +202,13 @@ def fifo_realized_gain(valued: DataFrame) -> DataFrame:
     and S the running bought and sold totals, the matched total after day d
     is ``M_d = S_d + min(0, min_{k<=d}(B_k - S_k))``; realised gain is the
     matched sale proceeds minus the cost of the first M units bought.
+
+    Trades without a bar to price them take no part in the matching.  The
+    columns ``unpriced_bought`` and ``unpriced_sold`` count them, against all
+    of ``staged_trades``; a symbol with no other trades has a row of zeros.
     """
-    side = F.lower(F.trim(F.col("tipo_movimento")))
-    daily = (valued.where(F.col("valor_fechamento").isNotNull() & F.col("quantidade").isNotNull()
-                          & side.isin("buy", "sell"))
-             .groupBy("simbolo", "data")
-             .agg(F.first("valor_fechamento").alias("close"),
-                  F.sum(F.when(side == "buy", F.col("quantidade"))).cast("bigint").alias("b"),
-                  F.sum(F.when(side == "sell", F.col("quantidade"))).cast("bigint").alias("s"))
-             .fillna(0, ["b", "s"]))
+    daily = _side_totals(valued.where(F.col("valor_fechamento").isNotNull()),
+                         "simbolo", "data", "valor_fechamento").withColumnRenamed("valor_fechamento", "close")
     w = Window.partitionBy("simbolo").orderBy("data")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     # Running totals get their own names: column names resolve case-insensitively.
@@ -220,7 +220,7 @@ def fifo_realized_gain(valued: DataFrame) -> DataFrame:
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     t = t.withColumn("matched_total", F.last("matched_to").over(whole))
     consumed = F.greatest(F.lit(0), F.least("cum_b", "matched_total") - F.col("bought_before"))
-    return (t.groupBy("simbolo")
+    per = (t.groupBy("simbolo")
             .agg(F.sum("b").alias("bought"), F.sum("s").alias("sold"),
                  F.max("matched_total").alias("matched"),
                  F.sum((F.col("matched_to") - F.col("matched_before")) * F.col("close"))
@@ -231,3 +231,7 @@ def fifo_realized_gain(valued: DataFrame) -> DataFrame:
                     (F.col("bought") - F.col("matched")).alias("open_shares"),
                     "proceeds", "cost",
                     (F.col("proceeds") - F.col("cost") + F.lit(0.0)).alias("realized_gain")))
+    ledger = _side_totals(staged_trades.where(F.col("simbolo").isNotNull()), "simbolo")
+    out = ledger.join(per, "simbolo", "left").fillna(0, per.columns[1:])
+    return out.select(*per.columns, (F.col("b") - F.col("bought")).alias("unpriced_bought"),
+                      (F.col("s") - F.col("sold")).alias("unpriced_sold"))

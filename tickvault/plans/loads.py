@@ -59,11 +59,13 @@ def land(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
 
 def extract_price_bars(symbol_lines: DataFrame, price_feed: DataFrame, as_of: str,
                        months: int = 12) -> tuple[DataFrame, DataFrame]:
-    """Listed symbols, and their current bars inside the trailing window."""
+    """Listed symbols, and their current bars inside the trailing window.
+
+    Both filters cut the feed before its deliveries are resolved to bars.
+    """
     symbols = symbol_universe(symbol_lines)
-    current = bars.current_bars(price_feed, with_versions=False)
-    listed = bars.extract_bars(current, symbols)
-    return symbols, bars.trailing(listed, as_of, months)
+    listed = bars.trailing(price_feed, as_of, months).join(symbols.select("simbolo"), "simbolo", "left_semi")
+    return symbols, bars.extract_bars(bars.current_bars(listed, with_versions=False))
 
 
 def price_load(spark: SparkSession, symbol_lines: DataFrame, price_feed: DataFrame,

@@ -46,7 +46,8 @@ def all_extracted_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def trailing_prices(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31",
                     months: int = 12) -> DataFrame:
     """Current bars (all symbols) inside the look-back ending at ``as_of``."""
-    return bars.trailing(all_extracted_bars(spark, base_dir), as_of, months)
+    feed = bars.trailing(Feeds(spark, base_dir).price_feed, as_of, months)
+    return bars.extract_bars(bars.current_bars(feed, with_versions=False))
 
 
 def missing_symbols(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -222,7 +222,7 @@ def trade_asof_price(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fifo_realized_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realized gain per symbol under FIFO lot matching."""
-    return trades.fifo_realized_gain(market.valued_trades(spark, base_dir))
+    return trades.fifo_realized_gain(market.valued_trades(spark, base_dir), market.staged_trades(spark, base_dir))
 
 
 # Profiles -----------------------------------------------------------------
