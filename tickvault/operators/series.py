@@ -266,3 +266,24 @@ def liquidity_rank(current: DataFrame, bars: int = 20) -> DataFrame:
                 F.count(F.lit(1)).cast("int").alias("days")))
     return global_row_number(adv, [F.col("adv").desc(), F.col("simbolo").asc()]).select(
         "simbolo", "adv", "days", "rank")
+
+
+def sector_relative_strength(current: DataFrame, info: DataFrame) -> DataFrame:
+    """Each symbol's return over its bars against the mean return of its sector.
+
+    The sector is the greatest one that the symbol's profiles name; symbols
+    without one are 'Unknown' and compared with nothing.  A symbol with a
+    single bar has no return and doesn't count in its sector's mean.
+    """
+    ends = close_series(current).groupBy("simbolo").agg(
+        F.min("data").alias("first_day"), F.max("data").alias("last_day"),
+        F.min_by("Close", "data").alias("first"), F.max_by("Close", "data").alias("last"))
+    sectors = (info.where(F.col("sector") != "N/A").groupBy(F.col("ticker").alias("simbolo"))
+               .agg(F.max("sector").alias("setor")))
+    rows = ends.join(sectors, "simbolo", "left").select(
+        "simbolo", F.coalesce("setor", F.lit("Unknown")).alias("setor"), "first_day", "last_day",
+        F.when(F.col("first_day") < F.col("last_day"), F.col("last") / F.col("first") - 1).alias("ret"))
+    means = rows.groupBy("setor").agg(F.count("ret").alias("symbols"), F.avg("ret").alias("mean"))
+    sector_ret = F.when(F.col("setor") != "Unknown", F.col("mean"))
+    return rows.join(means, "setor").select("simbolo", "setor", "first_day", "last_day", "ret", "symbols",
+                                            sector_ret.alias("sector_ret"), (F.col("ret") - sector_ret).alias("relative"))

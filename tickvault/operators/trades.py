@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.columns import strip_unicode, trade_value, trading_day
+from tickvault.functions.columns import gain, strip_unicode, trade_value, trading_day
+from tickvault.operators.bars import newest_fetch_order, typed_feed
 
 
 def normalized_side(column: str = "actions") -> F.Column:
@@ -235,3 +236,22 @@ def fifo_realized_gain(valued: DataFrame, staged_trades: DataFrame) -> DataFrame
     out = ledger.join(per, "simbolo", "left").fillna(0, per.columns[1:])
     return out.select(*per.columns, (F.col("b") - F.col("bought")).alias("unpriced_bought"),
                       (F.col("s") - F.col("sold")).alias("unpriced_sold"))
+
+
+def gain_restatement(feed: DataFrame, staged_trades: DataFrame) -> DataFrame:
+    """Per day: value and gain of its trades at the first delivered and at the current bars.
+
+    One aggregate finds both bars of each symbol and day.  ``restated`` counts
+    the trades whose value or gain changed; days without a change stay.
+    """
+    prices = F.struct("Open", "Close")
+    versions = typed_feed(feed).groupBy("data", "simbolo").agg(
+        F.min_by(prices, newest_fetch_order()).alias("first"), F.max_by(prices, newest_fetch_order()).alias("current"))
+    measures = {f"{name}_{bar}": column for bar in ("first", "current") for name, column in (
+        ("valor", trade_value("quantidade", f"{bar}.Close")),
+        ("ganho", gain("tipo_movimento", "quantidade", f"{bar}.Open", f"{bar}.Close")))}
+    valued = versions.join(staged_trades, ["data", "simbolo"]).select("data", *(c.alias(n) for n, c in measures.items()))
+    same = F.col("valor_first").eqNullSafe(F.col("valor_current")) & F.col("ganho_first").eqNullSafe(F.col("ganho_current"))
+    return valued.groupBy("data").agg(
+        F.count(F.lit(1)).alias("trades"), F.count_if(~same).alias("restated"),
+        *(F.sum(c).alias(c) for c in ("valor_first", "valor_current", "ganho_first", "ganho_current")))

@@ -220,6 +220,19 @@ def trade_asof_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return trades.trade_asof_price(bars.current_bars(f.price_feed, with_versions=False), f.operacoes)
 
 
+def gain_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How later price corrections changed each day's trade value and gain."""
+    return trades.gain_restatement(Feeds(spark, base_dir).price_feed, market.staged_trades(spark, base_dir))
+
+
+def sector_relative_strength(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31",
+                             months: int = 12) -> DataFrame:
+    """Each symbol's trailing return against its sector's mean."""
+    f = Feeds(spark, base_dir)
+    current = bars.current_bars(bars.trailing(f.price_feed, as_of, months), with_versions=False)
+    return series.sector_relative_strength(current, f.info)
+
+
 def fifo_realized_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realized gain per symbol under FIFO lot matching."""
     return trades.fifo_realized_gain(market.valued_trades(spark, base_dir), market.staged_trades(spark, base_dir))
