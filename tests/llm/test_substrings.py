@@ -52,5 +52,18 @@ def test_equals_count_of_all_windows(spark, window, hot):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == _expected(rows, window)
 
 
+@pytest.mark.parametrize("hot", [10**9, 3])
+def test_repeats_back_to_back_in_one_text_only(spark, hot):
+    """Made-up texts; no word of one is in another, so each repeats only within itself."""
+    line = " ".join(f"line{i}" for i in range(7))
+    long_line = " ".join(f"long{i}" for i in range(31))
+    texts = ["same " * 36, "once " * 35, f"{line}\n" * 6, f"{long_line}\n" * 3, " ".join(f"new{i}" for i in range(90))]
+    rows = [(i, t, "x", "y") for i, t in enumerate(texts)]
+    got = remove_repeats(spark.createDataFrame(rows, SCHEMA), hot_strings=hot)
+    want = _expected(rows, 35)
+    assert [want[i][1] for i in range(5)] == [36, 0, 42, 93, 0]
+    assert {r[0]: tuple(r[1:]) for r in got.collect()} == want
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []

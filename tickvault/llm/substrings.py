@@ -7,11 +7,13 @@ that minimiser, so equal windows always meet in one bucket, where sorting
 counts them; equal codes are confirmed on the bytes.  The answers go back to
 the blocks of documents as one bit per window.
 
-Before that, the minimisers alone are counted over all documents.  A packed
-string whose minimiser occurs nowhere else can't hold a repeated window and
-stays at home.  Where very many strings share a minimiser (near copies of one
-text), windows travel one by one, spread by the code of the whole window, so
-that no bucket grows with them.  Equal strings of a block travel once.
+Before that, the places of the minimisers are counted over all documents.  A
+packed string whose minimiser has only one place can't hold a repeated window
+and stays at home; a passage that repeats back to back gives one string whose
+minimiser has several.  Where very many strings share a minimiser (near copies
+of one text), windows travel one by one, spread by the code of the whole
+window, so that no bucket grows with them.  Equal strings of a block travel
+once.
 """
 
 from __future__ import annotations
@@ -59,6 +61,16 @@ class _Windows:
         self.new |= text_start[self.words]
         self.minimisers, self.n_runs = np.unique(self.least[self.new], return_counts=True)
 
+    def counts(self) -> np.ndarray:
+        """Packed strings of each minimiser; at least 2 if its short word sequence has several places."""
+        if not len(self.minimisers):
+            return self.n_runs
+        short = min(MINIMISER_WORDS, self.window)
+        places = sequence_codes(self.codes, short)[self.block.sequence_ok(short)]
+        of = np.minimum(np.searchsorted(self.minimisers, places), len(self.minimisers) - 1)
+        n_places = np.bincount(of[self.minimisers[of] == places], minlength=len(self.minimisers))
+        return np.maximum(self.n_runs, np.minimum(n_places, 2))
+
 
 class _Packed:
     """The windows that may repeat, cut into packed strings.
@@ -157,15 +169,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def minimisers(table: pa.Table) -> pa.Table:
         windows = _Windows(WordBlock(_in_order(table)[1]), window)
+        counts = windows.counts().astype(np.int64)
         return _rows(table["block"][0].as_py(), (
-            (bucket, 0, windows.minimisers[part].tobytes(), windows.n_runs[part].astype(np.int64).tobytes())
+            (bucket, 0, windows.minimisers[part].tobytes(), counts[part].tobytes())
             for bucket, part in _by_bucket(windows.minimisers, n_buckets)))
 
     def share(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(x, np.uint64) for x in table["strings"].to_pylist()]
-        n_runs = np.concatenate([np.frombuffer(x, np.int64) for x in table["copies"].to_pylist()])
+        counts = np.concatenate([np.frombuffer(x, np.int64) for x in table["copies"].to_pylist()])
         _, of = np.unique(np.concatenate(keys), return_inverse=True)
-        n = np.bincount(of, n_runs)[of]
+        n = np.bincount(of, counts)[of]
         state = np.where(n > hot_strings, FREQUENT, np.where(n > 1, SHARED, ALONE)).astype(np.uint8)
         return _answers(table, "minimisers", np.split(state, np.cumsum([len(x) for x in keys])[:-1]))
 
