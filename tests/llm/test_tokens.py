@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,6 +46,16 @@ def test_ids_and_decoding_equal_the_library(spark, spec):
         assert rows[i].decoded == plain.decode(ids, skip_special_tokens=False), t
 
 
+@pytest.mark.parametrize("text", ["<|EndOfText|>", "a <|ENDOFTEXT|> b", "x<|StartOfText|>Y"])
+def test_special_tokens_in_other_case_are_plain_text(spec, text):
+    """Made-up texts, without an exact special token beside them."""
+    texts = ["Some Words", text]
+    plain = Tokenizer.from_str(spec)
+    (_, ids), = bpe.FragmentEncoder(spec).encode(pa.array(texts))
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids.to_pylist()] == [
+        plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_pieces_fill_sequences_without_gaps(spark, spec):
     texts = [*_texts(), "word " * 700]
     plain = Tokenizer.from_str(spec)

@@ -98,8 +98,9 @@ class FragmentEncoder:
         edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
         data = bytes(texts.buffers()[2] or b"")[edges[0]:edges[-1]]
         edges = edges - edges[0]
-        if not any(t in data for t in self.special):
-            data = data.lower()  # as the normaliser does; special tokens are told by their case
+        low = data.lower()
+        if not any(t in data or t in low for t in self.special):
+            data = low  # as the normaliser does; special tokens are told by their case
         buf = np.frombuffer(data, np.uint8)
         space = (buf == 32) | ((buf >= 9) & (buf <= 13))
         pair = buf.astype(np.uint16)
