@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import pathlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.operators import bars
 from tickvault.plans import merges
 from tickvault.session import fresh_dir
+from tickvault.sources import folders
+from tickvault.sources.folders import FolderTable
 
 NAN = float("nan")
 
@@ -87,37 +91,56 @@ def test_current_bars_count_deliveries(feed):
     assert versions[(dt.date(2024, 3, 2), "7203.T")] == 2
 
 
+def _merged(root: str) -> list[str]:
+    """The batches with a success marker below ``root``, in the order of their merges."""
+    return [p.parent.name.split("_")[1] for p in sorted(pathlib.Path(root).glob("*/_SUCCESS"))]
+
+
 def test_bar_merge_equals_single_merge_and_resumes(spark, feed):
     root = fresh_dir(spark, "merge-test")
     # Stop after two fetch days, as a killed run would, then resume.
-    merges.merge_bars_by_fetch_day(spark, feed, root, stop_after=2)
-    partial = _rows(spark.read.parquet(f"{root}/bars"), COLS)
-    assert len(partial) >= 1
-    done = {r["batch"] for r in spark.read.parquet(f"{root}/_merged_batches")
-            .where("step = 'merged'").collect()}
-    assert done == {"2024-03-01", "2024-03-02"}
+    partial = merges.merge_bars_by_fetch_day(spark, feed, root, stop_after=2)
+    assert _rows(partial, COLS) == brute_current([r for r in FEED if r[8] < ts(3, 0)])
+    assert _merged(f"{root}/bars") == ["2024-03-01", "2024-03-02"]
     final = merges.merge_bars_by_fetch_day(spark, feed, root)
     assert _rows(final, COLS) == brute_current(FEED)
     # Replaying: every batch is recorded, so nothing runs and nothing changes.
+    done = _merged(f"{root}/bars")
     again = merges.merge_bars_by_fetch_day(spark, feed, root)
     assert _rows(again, COLS) == brute_current(FEED)
-    log = [r["batch"] for r in spark.read.parquet(f"{root}/_merged_batches")
-           .where("step = 'merged'").collect()]
-    assert len(log) == len(set(log))
+    assert _merged(f"{root}/bars") == done == sorted(set(done)) and len(done) == 6
 
 
 def test_bar_merge_batch_replay_is_idempotent(spark, feed):
     root = fresh_dir(spark, "merge-replay")
     merges.merge_bars_by_fetch_day(spark, feed, root)
     # A batch merged again after its record was lost changes nothing.
-    other = fresh_dir(spark, "merge-replay-log")
-    day3 = feed.where("fetched_at >= '2024-03-03' AND fetched_at < '2024-03-04'")
-    merges._merge_batch(
-        spark, bars.typed_feed(day3).selectExpr(*merges.BAR_COLUMNS,
-                                                "date_format(data, 'yyyy-MM') AS month"),
-        f"{root}/bars", f"{other}/stage", ["data", "simbolo"], "month", ["2024-03"],
-        bars.newest_fetch_order(), True)
-    assert _rows(spark.read.parquet(f"{root}/bars"), COLS) == brute_current(FEED)
+    target = FolderTable(spark, f"{root}/bars", "month")
+    batch = F.to_date("fetched_at").cast("string").alias("batch")
+    merges._merge_due(target, bars.typed_feed(feed).select(*merges.BAR_COLUMNS, batch), {"2024-03-03": "again"},
+                      ["data", "simbolo"], F.date_format("data", "yyyy-MM"), bars.newest_fetch_order())
+    assert _rows(merges.merge_bars_by_fetch_day(spark, feed, root), COLS) == brute_current(FEED)
+
+
+def test_a_stop_during_a_write_loses_no_rows(spark, feed, monkeypatch):
+    root, real = fresh_dir(spark, "merge-stopped"), FolderTable.add
+
+    def stopped(self, rows, batch, version, parts):
+        real(self, rows.limit(1), batch, version, parts)
+        if batch == "2024-03-03":  # the process dies when a part of the files is written
+            (pathlib.Path(self.root) / f"{self._last:08d}_{batch}_{version}" / "_SUCCESS").unlink()
+            raise KeyboardInterrupt
+
+    merges.merge_bars_by_fetch_day(spark, feed, root, stop_after=2)
+    with monkeypatch.context() as m:
+        m.setattr(FolderTable, "add", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            merges.merge_bars_by_fetch_day(spark, feed, root)
+    # One more row lands for the day whose merge was stopped.
+    late = ("2024-03-06 00:00:00-05:00", 1.0, 2.0, 1.0, 1.5, 5, 0.0, "AAA", ts(3, 20))
+    more = feed.union(spark.createDataFrame([late], feed.schema))
+    got = merges.merge_bars_by_fetch_day(spark, more, root)
+    assert _rows(got, COLS) == brute_current([*FEED, late])
 
 
 PROFILES = [
@@ -136,8 +159,8 @@ def test_profile_upsert_matches_latest_profiles(spark):
     from tickvault.operators.profiles import latest_profiles
     feed = spark.createDataFrame(PROFILES, schemas.PROFILE_FEED)
     root = fresh_dir(spark, "upsert-test")
-    merges.upsert_profiles_by_fetch_month(spark, feed, root, buckets=4, stop_after=1)
-    out = merges.upsert_profiles_by_fetch_month(spark, feed, root, buckets=4)
+    merges.upsert_profiles_by_fetch_month(spark, feed, root, stop_after=1)
+    out = merges.upsert_profiles_by_fetch_month(spark, feed, root)
     want = latest_profiles(feed)
     cols = merges.PROFILE_COLUMNS
     assert _rows(out, cols) == _rows(want.select(*cols), cols)
@@ -148,26 +171,6 @@ def test_profile_upsert_matches_latest_profiles(spark):
     assert got["CCC"]["fullTimeEmployees"] == "164000.0"
 
 
-def test_bar_merge_resumes_from_stage_after_a_stop(spark, feed, monkeypatch):
-    root = fresh_dir(spark, "merge-stage")
-    real_record = merges._record
-    calls = []
-
-    def stop_before_merged_record(spark_, log_path, batch, step, version):
-        if step == "merged" and batch == "2024-03-03":
-            raise RuntimeError("stopped")  # the run dies before recording the copy
-        calls.append((batch, step))
-        real_record(spark_, log_path, batch, step, version)
-
-    monkeypatch.setattr(merges, "_record", stop_before_merged_record)
-    with pytest.raises(RuntimeError):
-        merges.merge_bars_by_fetch_day(spark, feed, root)
-    assert ("2024-03-03", "staged") in calls
-    monkeypatch.setattr(merges, "_record", real_record)
-    final = merges.merge_bars_by_fetch_day(spark, feed, root)
-    assert _rows(final, COLS) == brute_current(FEED)
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_history_merge_equals_single_pass(spark, data_root, folder):
     from tickvault.operators.profiles import profile_history
@@ -190,24 +193,46 @@ def test_rows_that_land_later_in_a_merged_day_count(spark, feed):
 def test_profiles_that_land_later_in_a_merged_month_count(spark):
     feed = spark.createDataFrame(PROFILES, schemas.PROFILE_FEED)
     root = fresh_dir(spark, "upsert-late")
-    merges.upsert_profiles_by_fetch_month(spark, feed.where("fetch_id <> 3"), root, buckets=4)
-    got = {r["ticker"]: r["longName"] for r in merges.upsert_profiles_by_fetch_month(spark, feed, root, buckets=4).collect()}
+    merges.upsert_profiles_by_fetch_month(spark, feed.where("fetch_id <> 3"), root)
+    got = {r["ticker"]: r["longName"] for r in merges.upsert_profiles_by_fetch_month(spark, feed, root).collect()}
     assert got == {"AAA": "A Corp 2", "CCC": 'C "quoted" Ltd'}
 
 
 def test_a_failed_read_leaves_stored_rows(spark, feed, monkeypatch):
     root = fresh_dir(spark, "merge-failed-read")
-    merges.merge_bars_by_fetch_day(spark, feed, root, stop_after=1)
-    before = _rows(spark.read.parquet(f"{root}/bars"), COLS)
+    before = _rows(merges.merge_bars_by_fetch_day(spark, feed, root, stop_after=1), COLS)
 
     def fail(*_):
         raise OSError("the store doesn't answer")  # made up for the test
 
     with monkeypatch.context() as m:
-        m.setattr(merges, "_exists", fail)
+        m.setattr(folders, "glob_paths", fail)
         with pytest.raises(OSError):
             merges.merge_bars_by_fetch_day(spark, feed, root)
-    assert _rows(spark.read.parquet(f"{root}/bars"), COLS) == before
+    assert _rows(FolderTable(spark, f"{root}/bars", "month").read(bars.typed_feed(feed).select(*COLS).schema), COLS) == before
+
+
+def test_more_buckets_hold_the_same_profiles(spark):
+    feed = spark.createDataFrame(PROFILES, schemas.PROFILE_FEED)
+    root = fresh_dir(spark, "upsert-dealt")
+    merges.upsert_profiles_by_fetch_month(spark, feed.where("fetch_id < 3"), root, bucket_rows=100)
+    got = merges.upsert_profiles_by_fetch_month(spark, feed, root, bucket_rows=1)
+    assert {p.name.split("=")[1].split("-")[0] for p in pathlib.Path(root).glob("profiles/*/bucket=*")} >= {"8"}
+    assert {r["ticker"]: r["longName"] for r in got.collect()} == {"AAA": "A Corp 2", "CCC": 'C "quoted" Ltd'}
+
+
+def test_closed_versions_are_written_once(spark):
+    made_up = [(i, t, dt.datetime(2024, 1, i), f'{{"longName": "{n}"}}') for i, t, n in
+               [(1, "A", "x"), (2, "B", "x"), (3, "A", "x"), (4, "A", "y"), (5, "A", "y"), (6, "A", "z"), (7, "B", "x")]]
+    feed = spark.createDataFrame(made_up, schemas.PROFILE_FEED)
+    root = fresh_dir(spark, "history-once")
+    for last in (3, 4, 5, 7):
+        got = merges.merge_profile_history(spark, feed.where(f"fetch_id <= {last}"), root)
+    stored = [(r["ticker"], r["longName"], r["valid_from"].day) for r in
+              spark.read.parquet(*map(str, pathlib.Path(root).glob("history/*"))).collect()]
+    assert sorted(stored) == [("A", "x", 1), ("A", "y", 4), ("A", "z", 6), ("B", "x", 2)]
+    assert sorted((r["ticker"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in got.collect()) == [
+        ("A", 1, 4), ("A", 4, 6), ("A", 6, None), ("B", 2, None)]
 
 
 def test_only_json_objects_are_payloads(spark):
