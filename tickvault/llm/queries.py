@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import bpe, copies, languages, near_copies, packing, scoring, substrings, vectors
+from tickvault.llm import (
+    benchmarks, bpe, copies, languages, lexical, near_copies, packing, scoring, spelling, substrings, vectors,
+)
 from tickvault.llm import sharding as sharding_tree
 
 
@@ -66,3 +68,21 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The component of near copies of each document, and whether it is the one that stays."""
     return near_copies.group_near_copies(_table(spark, base_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequent words with the more frequent word that each is a variant of; one word in 97 loses a letter first."""
+    return spelling.group_variants(_table(spark, base_dir, "documents"), one_in=97)
+
+
+def ranked_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document are in benchmark passages, and in those of which items."""
+    out = benchmarks.find_benchmark_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return out.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                      F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
