@@ -250,8 +250,7 @@ def test_refresh_after_models_were_stored_as_tables(spark, data_root):
     spark.sql("CREATE OR REPLACE VIEW unrelated_view AS SELECT 1 AS x")
     want = None
     for _ in range(2):
-        rows = sorted(map(str, warehouse.refresh(spark, f.symbol_lines, f.price_feed, f.profile_feed,
-                                                 fresh_dir(spark, "refresh")).collect()))
+        rows = sorted(map(str, warehouse.refresh(spark, f, fresh_dir(spark, "refresh")).collect()))
         assert rows and (want is None or rows == want)
         want = rows
         warehouse.build(spark, spark.table("tickers"), spark.table("operacoes"), spark.table("info"), root, persist=True)

@@ -5,16 +5,17 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tickvault.plans import market, reference_sql, reference_sql_names, reports
+from tickvault.plans import market, reference_sql, reference_sql_names, reports, validation
 from tests.conftest import as_multiset, close_rows
 
-TABLES = ["symbol_lines", "price_feed", "price_ticks", "operacoes", "profile_feed", "info"]
+TABLES = ["symbol_lines", "price_feed", "price_ticks", "operacoes", "profile_feed", "info",
+          "split_feed", "listings", "fx_quotes"]
 
 
 def _report(name: str):
     if name == "symbol_universe":
         return market.listed_symbols
-    for module in (market, reports):
+    for module in (market, reports, validation):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

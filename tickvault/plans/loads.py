@@ -10,15 +10,21 @@ recomputing the extraction.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickvault.operators import assign, bars, profiles
+from tickvault import schemas
+from tickvault.functions.columns import trading_day
+from tickvault.operators import assign, bars, profiles, valuation
+from tickvault.operators.fetch import fetch_with_retries
 from tickvault.session import fresh_dir
 from tickvault.sources.catalog import replace_table
 from tickvault.sources.csv_io import write_csv
-from tickvault.sources.symbols import symbol_universe
+from tickvault.sources.symbols import read_symbol_text, symbol_universe
 
 
 class EmptyInputError(RuntimeError):
@@ -97,6 +103,48 @@ def profile_load(spark: SparkSession, symbol_lines: DataFrame, profile_feed: Dat
     return ProfileLoadResult(landed, csv_path, missing)
 
 
+@dataclass
+class ProviderLoadResult:
+    outcomes: DataFrame  # one row per listed symbol
+    bars: DataFrame      # the fetched bars, read by name
+    failed: DataFrame    # symbols without an answer, with their last error, read by name
+
+
+def load_from_provider(spark: SparkSession, symbol_path: str, fetch: Callable[[dict], list[dict]], root: str,
+                       details: DataFrame | None = None, retries: int = 1, time_limit: float = 30.0,
+                       pause: float = 1.0, table: str = "provider_bars") -> ProviderLoadResult:
+    """Fetch the bars of every symbol in a text file from a provider whose calls may fail.
+
+    ``fetch`` gets a dict with ``simbolo`` and the symbol's row of ``details``,
+    if given, and returns bars in provider layout.  All answers land once,
+    before the bars and the failed symbols are written as ``table`` and
+    ``<table>_failed``, so no call is repeated for a second output.  An empty
+    list fails before anything is written.
+    """
+    symbols = require_rows(symbol_universe(read_symbol_text(spark, symbol_path)), "symbol list")
+    requests = symbols.repartition("simbolo")  # calls, not bytes, are what takes time
+    if details is not None:
+        requests = requests.join(details, "simbolo", "left")
+    record = StructType([f for f in schemas.TICKERS.fields if f.name in bars.BAR_COLUMNS and f.name != "simbolo"])
+    landed = land(spark, fetch_with_retries(requests, fetch, record, retries, time_limit, pause)
+                  .select("simbolo", "attempts", "records", "error"), root, "answers")
+    rows = landed.select("simbolo", F.explode("records").alias("r")).select("r.*", "simbolo").select(*bars.BAR_COLUMNS)
+    days = F.transform("records", lambda r: trading_day(r["Date"]))
+    n = F.coalesce(F.size("records"), F.lit(0)).cast("long")
+    status = F.when(F.col("records").isNull(), "failed").when(n == 0, "empty").otherwise("ok")
+    outcomes = landed.select("simbolo", "attempts", status.alias("status"), F.greatest(n, F.lit(0)).alias("bars"),
+                             F.array_min(days).alias("first_day"), F.array_max(days).alias("last_day"))
+    tables = f"{root}/tables"
+    return ProviderLoadResult(
+        outcomes, replace_table(spark, rows, table, tables),
+        replace_table(spark, landed.where("records IS NULL").select("simbolo", "attempts", "error"), f"{table}_failed", tables))
+
+
+def load_daily_rates(spark: SparkSession, fx_quotes: DataFrame, root: str, table: str = "fx_rates") -> DataFrame:
+    """Replace ``table`` with one dollar rate per currency and UTC day, gaps carried forward."""
+    return replace_table(spark, valuation.carried_rates(fx_quotes), table, f"{root}/tables")
+
+
 def run_price_load(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31") -> DataFrame:
     """Price load over the raw tables in ``base_dir``; returns the tickers table."""
     from tickvault.sources.tables import Feeds

@@ -33,8 +33,9 @@ def current_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars of exactly the listed symbols, in provider layout."""
     f = Feeds(spark, base_dir)
-    return bars.extract_bars(bars.current_bars(f.price_feed, with_versions=False),
-                             symbol_universe(f.symbol_lines))
+    # The list cuts the feed before its deliveries are resolved to bars.
+    listed = f.price_feed.join(symbol_universe(f.symbol_lines), "simbolo", "left_semi")
+    return bars.extract_bars(bars.current_bars(listed, with_versions=False))
 
 
 def all_extracted_bars(spark: SparkSession, base_dir: str) -> DataFrame:

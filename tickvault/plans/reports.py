@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.operators import bars, learners, marts, profiles, quality, series, ticks, trades
+from tickvault.operators import bars, learners, marts, profiles, quality, series, ticks, trades, valuation
 from tickvault.plans import market
 from tickvault.sources.symbols import symbol_universe
 from tickvault.sources.tables import Feeds
@@ -69,6 +69,11 @@ def dividend_adjusted_close(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.dividend_adjusted(_current(spark, base_dir))
 
 
+def adjusted_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars back-adjusted for stock splits and cash dividends."""
+    return valuation.adjusted_bars(_current(spark, base_dir), Feeds(spark, base_dir).split_feed)
+
+
 def ewma_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exponentially weighted volatility, decay 0.94."""
     return series.ewma_volatility(_returns(spark, base_dir), 0.94)
@@ -194,6 +199,13 @@ def daily_mark_to_market(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily P&L of the ledger's holdings marked at each close, per symbol and in total."""
     return trades.mark_to_market(position_history(spark, base_dir))
 
+
+def portfolio_value_usd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily value of the ledger's holdings per currency, converted to US dollars."""
+    f = Feeds(spark, base_dir)
+    return valuation.portfolio_value(_current(spark, base_dir), f.operacoes, f.listings, f.fx_quotes)
+
+
 def gain_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trade value and gain by sector and industry."""
     return trades.gain_by_sector(market.valued_trades(spark, base_dir), Feeds(spark, base_dir).info)

@@ -13,9 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.operators import profiles, quality
+from tickvault.operators import profiles, quality, staging
+from tickvault.operators.model_checks import RULES, rows_breaking_rules
 from tickvault.plans.loads import land
+from tickvault.session import fresh_dir
 from tickvault.sources.catalog import replace_table
+from tickvault.sources.tables import Feeds
 
 
 @dataclass
@@ -52,3 +55,20 @@ def validate_profile_payloads(spark: SparkSession, feed: DataFrame, root: str) -
     checked = profiles.validate_payloads(feed, keep=("fetched_at", "payload"))
     return split_by_verdict(spark, checked, F.col("status") == "unparsable", F.col("status"),
                             root, "profile_feed_usable", "profile_feed_quarantine")
+
+
+def check_models(spark: SparkSession, stg_tickers: DataFrame, stg_operacoes: DataFrame, stg_info: DataFrame,
+                 root: str, table: str = "warehouse_failures") -> DataFrame:
+    """Failures per model and rule, 0 included; replaces ``table`` with the failing rows."""
+    failing = replace_table(spark, rows_breaking_rules(stg_tickers, stg_operacoes, stg_info), table, f"{root}/tables")
+    rules = spark.createDataFrame([(m, r) for m, rules in RULES.items() for r in rules], "model string, rule string")
+    counts = failing.groupBy("model", "rule").agg(F.count(F.lit(1)).alias("failures"))
+    return (rules.join(counts, ["model", "rule"], "left")
+            .select("model", "rule", F.coalesce("failures", F.lit(0)).alias("failures")))
+
+
+def warehouse_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check the staged feed, ledger and profile seed for the keys, sides and links that the mart relies on."""
+    f = Feeds(spark, base_dir)
+    return check_models(spark, staging.stage_prices(f.price_feed), staging.stage_trades(f.operacoes),
+                        staging.stage_profiles(f.info), fresh_dir(spark, "warehouse-checks"))

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Feeds:
-    """Lazy accessors for the six raw market tables under one folder."""
+    """Lazy accessors for the raw market tables under one folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -51,3 +51,15 @@ class Feeds:
     @property
     def info(self) -> DataFrame:
         return self._t("info")
+
+    @property
+    def split_feed(self) -> DataFrame:
+        return self._t("split_feed")
+
+    @property
+    def listings(self) -> DataFrame:
+        return self._t("listings")
+
+    @property
+    def fx_quotes(self) -> DataFrame:
+        return self._t("fx_quotes")
