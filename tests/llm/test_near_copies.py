@@ -69,3 +69,34 @@ def test_odd_rows(spark):
     got = sorted((tuple(r) for r in near_copies.group_near_copies(docs).collect()), key=str)
     assert got == [(2, 1, 2, True), (2, 1, 2, True), (4, 1, 2, False), (None, 1, None, True)]
     assert near_copies.group_near_copies(docs.filter("false")).collect() == []
+
+
+def test_pages_with_a_common_template(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CELL", 20)
+    rows_sent, real = [], near_copies.land
+    monkeypatch.setattr(near_copies, "land", lambda frame, purpose: (
+        rows_sent.append(out.count()) if purpose == "cells" else None, out)[1] if (out := real(frame, purpose)) else None)
+    rnd = random.Random(1)
+    say = lambda n: [f"w{rnd.randrange(10 ** 9)}" for _ in range(n)]
+    template = say(154)  # made up: pages share 150 of 200 shingles, a similarity of 0.6
+    rows = [(i, " ".join(template + say(50)), "", "", "") for i in range(1, 700)]
+    # Copies whose changed words leave them linked to one page each, and a stray page with the smallest id.
+    rows += [(1000 + i, " ".join(rows[i][1].split()[:-5] + say(5)), "", "", "") for i in range(40)]
+    rows += [(0, " ".join(template[:120] + say(50)), "", "", "")]
+    got = {r[0]: tuple(r[1:]) for r in near_copies.group_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == _expected(rows)
+    assert sum(rows_sent) < 100 * len(rows)  # about two rows a band, not the square of their number
+
+
+def test_pairs_at_the_threshold_are_found(spark):
+    rnd = random.Random(2)
+    say = lambda n: [f"w{rnd.randrange(10 ** 9)}" for _ in range(n)]
+    rows = []
+    for size in (7, 14, 70, 350):
+        for _ in range(150):  # of 7 n shingles each, 6 n are shared: 6 / 8 of the union
+            words = say(size + 4)
+            shared = size * 6 // 7 + 4
+            for text in (words, words[:shared] + say(size // 7)):
+                rows.append((len(rows), " ".join(text), "", "", ""))
+    found = {r.doc_id: r.component_id for r in near_copies.group_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(rows))}

@@ -10,9 +10,11 @@ on the full sets.
 
 Equal sets are one node of the graph.  First each node meets the likeliest of
 the smallest nodes of its bands, which joins most near copies.  Then each
-band's nodes outside its first component are compared with all of the band, in
-cells of bounded size that return only which components are linked.  So the
-components are those of all links, and no pairs within a group are listed.
+band's nodes outside its largest component are compared with all of the band,
+in cells of bounded size that return only which components are linked.  Where
+many stay outside, as pages with a common template do, nodes meet by their
+rarest shingles instead of the band.  So the components are those of all
+links, and no pairs within a group are listed.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ COLLISION = 0.17 / 1024  # chance that two different minima are stored alike
 PORTION = 4 << 20
 CELL = 512  # nodes of a band compared with so many others at a time
 CELLS_ROWS = 8_000  # rows of cells that are handled together
+RARITY_CELLS = 1 << 20  # in which texts are counted to tell rare shingles
 
 
 def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
@@ -150,18 +153,64 @@ def _shared(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _divided(bands: DataFrame) -> DataFrame:
+    """The bands with several components: ``main``, the largest, and how many nodes there are in all and outside it."""
+    size = bands.groupBy("band", "component").agg(F.count("*").alias("n"))
+    return (size.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                     F.sum("n").alias("n_all"), (F.sum("n") - F.max("n")).alias("n_others"))
+            .filter("n_others > 0"))
+
+
+def _rare_shingles(texts: DataFrame, kind: str) -> DataFrame:
+    """``node`` and ``band`` for each of its rarest shingles that another text may have.
+
+    Of n shingles, the rarest n - ceil(0.75 n) + 1 are enough: two texts that
+    are similar enough share one of them, given one order for all.  Template
+    text is frequent and drops out.  The order is by the number of texts, added
+    up in a fixed number of cells; what is alone in its cell is in one text only.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_CELLS, np.int64)
+        for part in _parts(batches):
+            total += np.bincount(np.concatenate(shingle_sets(texts_of(part.column("text")))).view(np.int64) & (RARITY_CELLS - 1),
+                                 minlength=RARITY_CELLS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "n"])
+
+    found = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    n_texts = np.zeros(RARITY_CELLS, np.int64)
+    n_texts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    n_texts = texts.sparkSession.sparkContext.broadcast(n_texts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            rare = []
+            for codes in shingle_sets(texts_of(part.column("text"))):
+                n = n_texts.value[codes.view(np.int64) & (RARITY_CELLS - 1)]
+                order = np.lexsort((codes, n))[:len(codes) - -(-SHARE * len(codes) // OF) + 1]
+                rare.append(codes[order[n[order] > 1]].view(np.int64))
+            size = np.array([len(x) for x in rare], np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(np.repeat(np.arange(len(size)), size))),
+                                              pa.array(np.concatenate(rare))], names=["node", "band"])
+
+    return texts.select("node", "text").mapInArrow(pick, f"node {kind}, band long")
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(lo, rows) for batch in batches for lo in range(0, len(batch), rows))
+
+
 def _between_components(bands: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
     """Pairs (a, b) of components that some link between nodes of one band joins."""
-    split = bands.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).filter("main <> last")
-    rows = bands.join(split, "band").select("band", "node", "component", (F.col("component") != F.col("main")).alias("other"))
-    sizes = rows.groupBy("band").agg(F.ceil(F.count("*") / CELL).alias("all_parts"),
-                                     F.ceil(F.sum(F.col("other").cast("int")) / CELL).alias("other_parts"))
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    rows, columns = rows.join(sizes, "band"), ["band", "node", "component"]
-    cells = (rows.select(*columns, F.lit(False).alias("asks"), part("all_parts").alias("i"), every("other_parts").alias("j"))
-             .union(rows.filter("other").select(*columns, F.lit(True), every("all_parts"), part("other_parts"))))
-    n = F.lit(max(1, bands.count() // CELLS_ROWS))
+    rows = (bands.join(_divided(bands), "band")
+            .select("band", "node", "component", (F.col("component") != F.col("main")).alias("other"),
+                    F.ceil(F.col("n_all") / CELL).alias("all_parts"), F.ceil(F.col("n_others") / CELL).alias("other_parts")))
+    columns = ["band", "node", "component"]
+    cells = land(rows.select(*columns, F.lit(False).alias("asks"), part("all_parts").alias("i"), every("other_parts").alias("j"))
+                 .union(rows.filter("other").select(*columns, F.lit(True), every("all_parts"), part("other_parts"))), "cells")
+    n = F.lit(max(1, cells.count() // CELLS_ROWS))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("band", "i", "j")])
@@ -246,8 +295,12 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # What is still apart in a band, on the full sets.
     named = land(_label(bands.select("band", "node"), labels, "node"), "bands")
     apart = named.join(named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y"), "band")
-    few = texts.join(apart.select("node").distinct(), "node", "semi")
-    joined = components(_between_components(named, nodes.join(_packed(few, kind), "node"), kind))
+    few = land(texts.join(apart.select("node").distinct(), "node", "semi"), "texts-apart")
+    crowded = _divided(named).filter(F.col("n_others") > CELL).select("band")
+    crowd = named.join(crowded, "band", "semi").select("node", "component").distinct()
+    rare = _rare_shingles(few.join(crowd, "node", "semi"), kind).join(crowd, "node").select("band", "node", "component")
+    meet = land(named.join(crowded, "band", "anti").union(rare.distinct()), "meeting-places")
+    joined = components(_between_components(meet, nodes.join(_packed(few, kind), "node"), kind))
     renamed = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
     labels = land(_label(candidates, labels, "node").join(renamed, "component", "left")
                   .select("node", F.coalesce("to", "component").alias("component")), "labels")
