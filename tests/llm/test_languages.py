@@ -40,4 +40,14 @@ def test_long_texts_count_as_a_whole(monkeypatch):
     whole = languages.ngram_counts(text)
     monkeypatch.setattr(languages, "STEP", 1000)
     parts = languages.ngram_counts(text)
-    assert abs(whole - parts).sum() < 0.01 * whole.sum() and languages.ngram_counts("..12") is None
+    assert (whole == parts).all() and languages.ngram_counts("..12") is None
+    monkeypatch.setattr(languages, "STEP", 10_000)
+    short = languages.ngram_counts(text[:200])
+    for step in (1, 2, 3):
+        monkeypatch.setattr(languages, "STEP", step)
+        assert (languages.ngram_counts(text[:200]) == short).all()
+
+
+def test_letters_of_all_planes_count():
+    for letter in ("a", "日", "\U00020000", "\U00030000", "\U000323af"):
+        assert languages.ngram_counts(f"1 {letter} 2") is not None

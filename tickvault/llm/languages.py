@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 CELLS = 1 << 14
 UNKNOWN = "und"
-STEP = 1 << 20  # characters counted at a time; n-grams across two steps don't count
+STEP = 1 << 20  # characters counted at a time
 AT_ONCE = 128  # texts scored at a time
 
 
@@ -28,7 +28,7 @@ AT_ONCE = 128  # texts scored at a time
 def _letters() -> np.ndarray:
     """Code of each character: the lower-case letter's, or 0 for all that isn't a letter."""
     out = np.zeros(0x110000, np.uint32)
-    for c in range(0x30000):
+    for c in range(len(out)):
         if (s := chr(c)).isalpha():
             out[c] = ord(s.lower()[0])
     return out
@@ -37,17 +37,22 @@ def _letters() -> np.ndarray:
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """How often each cell's n-grams occur in the whole text; None if it has no letter."""
     out, any_letter = np.zeros(CELLS, np.float32), False
+    carried, after_letter = np.empty(0, np.uint32), False  # from one step to the next
     for lo in range(0, len(text or ""), STEP):
         codes = _letters()[np.frombuffer(text[lo:lo + STEP].encode("utf-32-le", "surrogatepass"), np.uint32)]
         any_letter |= bool(codes.any())
         keep = codes > 0
         keep[1:] |= codes[:-1] > 0  # of what stands between words one gap stays
-        codes = codes[keep] * np.uint32(0x9E3779B1)
+        keep[0] |= after_letter
+        after_letter = codes[-1] > 0
+        codes = np.concatenate((carried, codes[keep] * np.uint32(0x9E3779B1)))
         gram = codes
         for n in range(3):
             if n:
                 gram = (gram[:-1] ^ (gram[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + codes[n:]
-            out += np.bincount(gram >> np.uint32(18), minlength=CELLS)
+            new = gram[max(0, len(carried) - n):]  # those that end in this step
+            out += np.bincount(new >> np.uint32(18), minlength=CELLS)
+        carried = codes[-2:]
     return out if any_letter else None
 
 
@@ -73,19 +78,39 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train_ftrl(x: np.ndarray, y: np.ndarray, n_classes: int, epochs: int = 8, batch: int = 16, alpha: float = 1.0,
+@dataclass
+class Sparse:
+    """Rows with few values: the cells and values of each."""
+
+    cells: list[np.ndarray]
+    values: list[np.ndarray]
+
+    def __len__(self) -> int:
+        return len(self.cells)
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(rows), CELLS), np.float32)
+        for row, i in zip(out, rows.tolist()):
+            row[self.cells[i]] = self.values[i]
+        return out
+
+
+def train_ftrl(x: Sparse, rows: np.ndarray, y: np.ndarray, n_classes: int, epochs: int = 8, batch: int = 16, alpha: float = 1.0,
                beta: float = 1.0, l1: float = 0.02, l2: float = 0.01, seed: int = 0) -> np.ndarray:
-    """Follow the regularised leader: per-weight rates, L1 keeps weights at zero, L2 keeps them small."""
-    z = np.zeros((x.shape[1], n_classes), np.float32)
+    """Follow the regularised leader on ``rows``: per-weight rates, L1 keeps weights at zero, L2 keeps them small.
+
+    Only the rows of one step are dense at a time.
+    """
+    z = np.zeros((CELLS, n_classes), np.float32)
     n = np.zeros_like(z)
     weights = lambda: np.where(np.abs(z) <= l1, 0, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2))
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(x)), max(1, len(x) // batch)):
-            w = weights()
-            error = _softmax(x[rows] @ w)
-            error[np.arange(len(rows)), y[rows]] -= 1
-            g = x[rows].T @ error
+        for some in np.array_split(rows[rng.permutation(len(rows))], max(1, len(rows) // batch)):
+            w, dense = weights(), x.dense(some)
+            error = _softmax(dense @ w)
+            error[np.arange(len(some)), y[some]] -= 1
+            g = dense.T @ error
             z += g - (np.sqrt(n + g * g) - np.sqrt(n)) / alpha * w
             n += g * g
     return weights()
@@ -112,16 +137,23 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         per_language: int = 600) -> LanguageModel:
     """Learn from rows with a text and a language; at most ``per_language`` texts of each are sampled.
 
-    The sample is drawn by a hash of the id.  Rows without text, letter or
-    language are left out; an empty table gives a model that knows nothing.
+    The sample is drawn by a hash of the id: the smallest ones of each language.
+    A bound on the hash, from the number of the language's rows, leaves little
+    more than these to be sorted.  Rows without text, letter or language are
+    left out; an empty table gives a model that knows nothing.
     """
     rows = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     n, frequency = _document_frequencies(rows.select("text"))
     idf = (np.log((1 + n) / (1 + frequency)) + 1).astype(np.float32)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select("id", "lang").withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= per_language).select("id", "lang").distinct())
+    order = Window.partitionBy("lang").orderBy("code", "id")
+    # Ten standard deviations more than needed are expected below the bound.
+    share = (per_language + 10 * per_language ** 0.5 + 100) / F.count("*")
+    bounds = rows.groupBy("lang").agg((F.least(share, F.lit(1.0)) * 2.0 ** 64 - 2.0 ** 63).alias("bound"))
+    few = (rows.select("id", "lang", F.xxhash64("id").alias("code")).join(F.broadcast(bounds), "lang")
+           .filter(F.col("code") <= F.col("bound")))
+    chosen = (few.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+              .select("id", "lang").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,16 +171,19 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     if not sample:
         return model
     sample.sort(key=lambda r: (r.cells, r.counts, r.lang))
-    x = np.zeros((len(sample), CELLS), np.float32)
-    for row, r in zip(x, sample):
-        row[np.frombuffer(r.cells, np.uint16)] = np.frombuffer(r.counts, np.float32)
-    for lo in range(0, len(x), AT_ONCE):  # in place: the sample is the largest thing the driver holds
-        x[lo:lo + AT_ONCE] = model.features(x[lo:lo + AT_ONCE])
+    x = Sparse([], [])
+    for r in sample:
+        cells = np.frombuffer(r.cells, np.uint16)
+        values = np.log1p(np.frombuffer(r.counts, np.float32)) * idf[cells]
+        x.cells.append(cells)
+        x.values.append(values / np.sqrt((values * values).sum()))
     y = np.array([languages.index(r.lang) for r in sample])
     aside = np.random.default_rng(1).random(len(y)) < (0.2 if len(y) >= 50 else 0)
-    model.weights = train_ftrl(x[~aside], y[~aside], len(languages))
+    model.weights = train_ftrl(x, np.flatnonzero(~aside), y, len(languages))
     if aside.any():
-        scores, truth = x[aside] @ model.weights, y[aside]
+        apart = np.flatnonzero(aside)
+        scores = np.concatenate([x.dense(some) @ model.weights for some in np.array_split(apart, -(-len(apart) // AT_ONCE))])
+        truth = y[aside]
         loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean()
         model.temperature = float(min(np.geomspace(0.05, 5, 60), key=loss))
     return model
