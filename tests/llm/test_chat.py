@@ -9,7 +9,7 @@ from tickvault.llm import chat
 SCHEMA = "conv_id long, turn long, role string, text string, turns string, start string"
 # Made-up turns of template marks and of what looks like escaped ones.
 PARTS = ["<s>", "</s>", "[INST]", "[/INST]", "<\\s>", "<\\\\/s>", "[\\INST]", "\\", "<", "</s", "$1", "\n", "é🙂", "ok ",
-         "%0A", "[", "/", "s>", "INST]"]
+         "%0A", "[", "/", "s>", "INST]", "\ufeff"]
 
 
 def _said(rnd):
@@ -44,3 +44,13 @@ def test_odd_rows(spark):
     got = {r.conv_id: r.n_turns for r in chat.conversation_digests(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {None: 1, 1: 3}
     assert chat.conversation_digests(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_loss_text_comes_from_the_mask(spark):
+    from pyspark.sql import functions as F
+    rows = [(1, 0, "user", "ask", "", ""), (1, 1, "assistant", "🙂 say </s>", "", "")]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, SCHEMA))
+    assert chat.read_back(formatted).first().loss_text == "🙂 say </s>"
+    moved = formatted.withColumn("loss_spans", F.transform("loss_spans", lambda s: F.struct(
+        (s["start"] + 2).alias("start"), (s["length"] - 2).alias("length"))))
+    assert chat.read_back(moved).first().loss_text == "say </s>"

@@ -4,7 +4,8 @@ A turn is ``<s>`` role, line feed, text ``</s>``.  Each text is first written
 as it is and read back by the parser.  Where that doesn't return the text,
 because it holds a control string or what looks like an escaped one, every
 such string gets a backslash after its first character; the parser takes one
-away.  After that the text always reads back.
+away.  After that the text always reads back.  Each rendered conversation is
+then parsed as a whole and its turns are compared with the source.
 """
 
 from __future__ import annotations
@@ -74,25 +75,45 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     written = F.when(read_text(F.col("text")) == F.col("text"), F.col("text")).otherwise(escape(F.col("text")))
     head = F.concat(F.lit(OPEN), _write_role(F.col("role")), F.lit("\n"))
-    rows = rows.select("id", "turn", "role", head.alias("head"), written.alias("written"))
+    rows = rows.select("id", "turn", "role", head.alias("head"), written.alias("written"),
+                       F.xxhash64("role", "text").alias("source"))
     order = Window.partitionBy("id").orderBy("turn", "role", "written")
     size = F.length("head") + F.length("written") + len(CLOSE)
-    rows = rows.select("id", "role", "head", "written", F.row_number().over(order).alias("place"),
+    rows = rows.select("id", "role", "head", "written", "source", F.row_number().over(order).alias("place"),
                        (F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - len(CLOSE)
                         - F.length("written")).alias("start"))
-    placed = F.array_sort(F.collect_list(F.struct("place", "role", "start", "head", "written")))
+    placed = F.array_sort(F.collect_list(F.struct("place", "role", "start", "head", "written", "source")))
     mask = F.transform(F.filter("turns", lambda t: t["role"] == learn_role),
                        lambda t: F.struct(t["start"].alias("start"), F.length(t["written"]).alias("length")))
     text = F.transform("turns", lambda t: F.concat(t["head"], t["written"], F.lit(CLOSE)))
-    return (rows.groupBy("id").agg(placed.alias("turns"))
-            .select(F.col("id").alias(id_col), F.array_join(text, "").alias("formatted"), mask.alias("loss_spans")))
+    rows = rows.groupBy("id").agg(placed.alias("turns")).select(
+        F.col("id").alias(id_col), F.array_join(text, "").alias("formatted"), mask.alias("loss_spans"),
+        F.transform("turns", lambda t: t["source"]).alias("source"))
+    recovered = F.transform(parse(F.col("formatted")), lambda t: F.xxhash64(t["role"], t["text"]))
+    failure = F.raise_error(F.lit("a formatted conversation doesn't read back as its source"))
+    return rows.select(id_col, F.when(recovered == F.col("source"), F.col("formatted")).otherwise(failure).alias("formatted"),
+                       "loss_spans")
 
 
-def read_back(formatted: DataFrame, learn_role: str = "assistant") -> DataFrame:
+def masked_text(formatted: Column, spans: Column) -> Column:
+    """The unescaped text under the loss mask.
+
+    Spans are cut from a copy with four bytes a character, in which any place
+    is reached at once.  Each piece is decoded behind a letter of its own, as
+    a first character could be taken for a byte-order mark.
+    """
+    letter = F.encode(F.lit("x"), "UTF-32")
+    def cut(wide: Column) -> Column:
+        piece = lambda s: F.substring(wide, (s["start"] * 4 + 1).cast("int"), (s["length"] * 4).cast("int"))
+        return F.array_join(F.transform(spans, lambda s: unescape(
+            F.substring(F.decode(F.concat(letter, piece(s)), "UTF-32"), 2, 2 ** 31 - 1))), "")
+    return F.element_at(F.transform(F.array(F.encode(formatted, "UTF-32")), cut), 1)
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
     """Add ``turns``, parsed from ``formatted``, and ``loss_text``, the unescaped text under the mask."""
-    learned = F.filter("turns", lambda t: t["role"] == learn_role)
     return (formatted.withColumn("turns", parse(F.col("formatted")))
-            .withColumn("loss_text", F.array_join(F.transform(learned, lambda t: t["text"]), "")))
+            .withColumn("loss_text", masked_text(F.col("formatted"), F.col("loss_spans"))))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
