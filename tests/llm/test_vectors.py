@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +40,15 @@ def test_few_rows(spark):
     docs = spark.createDataFrame([(0, [1.0], "", ""), (1, [1.0], "", "")], SCHEMA)
     assert [tuple(r) for r in vectors.top_k(docs, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 65536)]
     assert vectors.top_k(docs.filter("false"), F.col("vec_id") == 0).collect() == []
+
+
+def test_later_segments_are_skipped_once_the_best_are_certain():
+    rng = np.random.default_rng(1)
+    small = rng.integers(-3, 4, (400, 16))
+    small[:6, :4] = 250  # made up: six vectors far ahead in their largest components
+    index = vectors.ImpactIndex(small, np.arange(400))
+    a, b, _ = index.best(small[:2], np.arange(2), 5)
+    assert index.n_read == 1 and sorted(b[a == 0]) == [1, 2, 3, 4, 5]
+    even = vectors.ImpactIndex(rng.integers(-99, 100, (400, 16)), np.arange(400))
+    even.best(even.vectors[:2], np.arange(2), 5)
+    assert even.n_read > 1

@@ -38,33 +38,46 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of queries, rows of vectors and scores of each query's ``k`` best, ties to smaller ids."""
-    q, v = queries.astype(float), vectors.astype(float)
-    size = np.abs(v)
-    top = size.max(initial=0)
-    length = np.sqrt((q * q).sum(axis=1))[:, None]
-    scores = np.where(query_ids[:, None] == ids, -np.inf, 0.0)
-    slack = 1e-12 * length * np.sqrt((v * v).sum(axis=1)) + 1e-6  # for rounding
-    rest = np.ones(size.shape, bool)
-    for cut in CUTS:
-        segment = rest & (size >= cut * top)
-        scores += q @ np.where(segment, v, 0).T
-        rest = rest & ~segment
-        more = length * np.sqrt((np.where(rest, v, 0) ** 2).sum(axis=1)) + slack
-        # the k-th best score that is certain
-        least = np.partition(scores - more, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
-        possible = (scores + more >= least[:, None]) & (scores > -np.inf)
-        if possible.sum() <= 4 * k * len(q):
-            break
-    a, b = np.nonzero(possible)
-    exact = np.einsum("ij,ij->i", queries[a], vectors[b])
-    order = np.lexsort((ids[b], -exact, a))
-    a, b, exact = a[order], b[order], exact[order]
-    first = np.searchsorted(a, np.arange(len(q)))
-    best = np.arange(len(a)) - first[a] < k
-    return a[best], b[best], exact[best]
+class ImpactIndex:
+    """The postings of a block of vectors, in segments of falling impact, built once for all queries.
+
+    A segment holds the components of one quantised size class, the others
+    being 0, and ``rest`` how much of each vector the later segments hold.
+    """
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
+        self.vectors, self.ids = vectors, ids
+        v = vectors.astype(float)
+        size = np.abs(v)
+        least = np.array(CUTS) * size.max(initial=0)
+        impact = (size[..., None] < least).sum(axis=-1)  # 0 is the highest class
+        self.segments = [np.where(impact == i, v, 0).T.copy() for i in range(len(CUTS))]
+        self.rest = [np.sqrt((np.where(impact > i, v, 0) ** 2).sum(axis=1)) for i in range(len(CUTS))]
+        self.length = np.sqrt((v * v).sum(axis=1))
+        self.n_read = 0
+
+    def best(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of queries, rows of vectors and scores of each query's ``k`` best, ties to smaller ids."""
+        q, ids = queries.astype(float), self.ids
+        length = np.sqrt((q * q).sum(axis=1))[:, None]
+        scores = np.where(query_ids[:, None] == ids, -np.inf, 0.0)
+        slack = 1e-12 * length * self.length + 1e-6  # for rounding
+        for segment, rest in zip(self.segments, self.rest):
+            scores += q @ segment
+            self.n_read += 1
+            more = length * rest + slack
+            # the k-th best score that is certain
+            least = np.partition(scores - more, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
+            possible = (scores + more >= least[:, None]) & (scores > -np.inf)
+            if possible.sum() <= 4 * k * len(q):
+                break
+        a, b = np.nonzero(possible)
+        exact = np.einsum("ij,ij->i", queries[a], self.vectors[b])
+        order = np.lexsort((ids[b], -exact, a))
+        a, b, exact = a[order], b[order], exact[order]
+        first = np.searchsorted(a, np.arange(len(q)))
+        best = np.arange(len(a)) - first[a] < k
+        return a[best], b[best], exact[best]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -93,10 +106,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
         out = []
         if len(asked) and len(found):
             q, v = _matrix(asked["v"], width), _matrix(found["v"], width)
-            query_ids, ids = asked["id"].to_numpy(), found["id"].to_numpy()
+            query_ids, index = asked["id"].to_numpy(), ImpactIndex(v, found["id"].to_numpy())
             for lo in range(0, len(q), AT_ONCE):
-                a, b, score = best_in_block(q[lo:lo + AT_ONCE], query_ids[lo:lo + AT_ONCE], v, ids, k)
-                out.append((query_ids[lo + a], ids[b], score))
+                a, b, score = index.best(q[lo:lo + AT_ONCE], query_ids[lo:lo + AT_ONCE], k)
+                out.append((query_ids[lo + a], index.ids[b], score))
         parts = [np.concatenate(x) for x in zip(*out)] if out else [np.empty(0, np.int64)] * 3
         return pa.table([pa.array(x, pa.int64()) for x in parts], names=["query_id", "id", "score"])
 
