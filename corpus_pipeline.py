@@ -22,12 +22,18 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "semi")
 
 
+# A document stays if its likeliest language is at least so likely, by the calibrated score.  Short and mixed
+# texts in a learned language score above it; what resembles none of them doesn't.
+LEAST_LANGUAGE_SCORE = 0.3
+
+
 def identified_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no language: without text or without a letter."""
+    """Drop documents in no language: without text, without a letter, or unlike all languages learned."""
     model = languages.fit(docs.filter(~languages.held_out()))
     found = languages.predict(docs, model, lang_name="found_language", score_name="found_score")
     # Without labels to learn from, nothing can be told and all stay.
-    return (found.filter(F.col("found_language") != languages.UNKNOWN) if model.languages else found).select(docs.columns)
+    known = (F.col("found_language") != languages.UNKNOWN) & (F.col("found_score") >= LEAST_LANGUAGE_SCORE)
+    return (found.filter(known) if model.languages else found).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
