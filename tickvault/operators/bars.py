@@ -137,3 +137,18 @@ def roll_daily_bars(prints: DataFrame) -> DataFrame:
 def daily_bars_from_ticks(ticks: DataFrame) -> DataFrame:
     """Daily bars rolled up from raw prints: usable, deduplicated, aggregated."""
     return roll_daily_bars(dedup_prints(usable_prints(ticks)))
+
+
+def backfilled(current: DataFrame, tick_bars: DataFrame) -> DataFrame:
+    """Current bars, with those that are absent or lack a price taken whole from prints where there are any.
+
+    ``source`` says where a bar comes from; prices of both sides are never mixed.
+    """
+    feed = current.select("data", "simbolo", F.struct(*PRICES, F.col("Volume").alias("volume")).alias("feed"))
+    ticks = tick_bars.select(F.col("day").alias("data"), "simbolo", F.struct(*PRICES, "volume").alias("ticks"))
+    prices = F.array(*[F.col(f"feed.{p}") for p in PRICES])
+    from_feed = F.col("ticks").isNull() | F.forall(prices, lambda p: p.isNotNull())
+    bar = F.when(from_feed, F.col("feed")).otherwise(F.col("ticks"))
+    return (feed.join(ticks, ["data", "simbolo"], "full")
+            .select("data", "simbolo", bar.alias("bar"), F.when(from_feed, "feed").otherwise("ticks").alias("source"))
+            .select("data", "simbolo", "bar.*", "source"))

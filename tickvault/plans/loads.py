@@ -25,6 +25,7 @@ from tickvault.session import fresh_dir
 from tickvault.sources.catalog import replace_table
 from tickvault.sources.csv_io import write_csv
 from tickvault.sources.symbols import read_symbol_text, symbol_universe
+from tickvault.sources.tables import Feeds
 
 
 class EmptyInputError(RuntimeError):
@@ -145,9 +146,15 @@ def load_daily_rates(spark: SparkSession, fx_quotes: DataFrame, root: str, table
     return replace_table(spark, valuation.carried_rates(fx_quotes), table, f"{root}/tables")
 
 
+def backfilled_bars(spark: SparkSession, base_dir: str, table: str = "backfilled_bars") -> DataFrame:
+    """Replace ``table`` with the current bars, gaps filled from intraday prints."""
+    f = Feeds(spark, base_dir)
+    rows = bars.backfilled(bars.current_bars(f.price_feed, with_versions=False), bars.daily_bars_from_ticks(f.price_ticks))
+    return replace_table(spark, rows, table, fresh_dir(spark, "backfilled-bars"))
+
+
 def run_price_load(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31") -> DataFrame:
     """Price load over the raw tables in ``base_dir``; returns the tickers table."""
-    from tickvault.sources.tables import Feeds
     f = Feeds(spark, base_dir)
     root = fresh_dir(spark, "price-load")
     return price_load(spark, f.symbol_lines, f.price_feed, f"{root}/operacoes_csv", root,
@@ -156,7 +163,6 @@ def run_price_load(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31"
 
 def run_profile_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile load over the raw tables in ``base_dir``; returns the exported rows."""
-    from tickvault.sources.tables import Feeds
     f = Feeds(spark, base_dir)
     root = fresh_dir(spark, "profile-load")
     res = profile_load(spark, f.symbol_lines, f.profile_feed, f"{root}/info_csv", root)

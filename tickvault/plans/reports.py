@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.operators import bars, learners, marts, profiles, quality, series, ticks, trades, valuation
+from tickvault.operators import bars, income, learners, marts, profiles, quality, series, ticks, trades, valuation
 from tickvault.plans import market
 from tickvault.sources.symbols import symbol_universe
 from tickvault.sources.tables import Feeds
@@ -206,6 +206,12 @@ def portfolio_value_usd(spark: SparkSession, base_dir: str) -> DataFrame:
     return valuation.portfolio_value(_current(spark, base_dir), f.operacoes, f.listings, f.fx_quotes)
 
 
+def dividend_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cash dividends earned by the ledger's holdings, per symbol and ex-day."""
+    f = Feeds(spark, base_dir)
+    return income.dividend_income(_current(spark, base_dir), f.operacoes, f.split_feed, f.listings, f.fx_quotes)
+
+
 def gain_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trade value and gain by sector and industry."""
     return trades.gain_by_sector(market.valued_trades(spark, base_dir), Feeds(spark, base_dir).info)
