@@ -12,7 +12,6 @@ nothing depends on the order of additions.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
