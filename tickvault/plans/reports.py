@@ -7,11 +7,15 @@ tables as ``<name>.parquet``, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickvault.operators import bars, income, learners, marts, profiles, quality, series, ticks, trades, valuation
+from tickvault.operators import (
+    backtests, bars, income, learners, marts, peers, profiles, quality, risk, series, table_profile, ticks, trades,
+    valuation,
+)
 from tickvault.plans import market
 from tickvault.sources.symbols import symbol_universe
-from tickvault.sources.tables import Feeds
+from tickvault.sources.tables import FEED_TABLES, Feeds
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,6 +98,17 @@ def approx_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.return_quantiles(_returns(spark, base_dir))
 
 
+def crossover_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a 20/50-bar moving-average crossover rule earned per symbol, against holding it."""
+    return backtests.crossover_backtest(adjusted_bars(spark, base_dir), 20, 50)
+
+
+def closest_peers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five symbols whose daily returns correlate most with each symbol's own."""
+    n_symbols = Feeds(spark, base_dir).price_feed.agg(F.approx_count_distinct("simbolo")).first()[0]
+    return peers.closest_peers(_returns(spark, base_dir), n_symbols, k=5, min_days=60)
+
+
 def liquidity_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Symbols ranked by average daily traded value over their last twenty bars."""
     return series.liquidity_rank(_current(spark, base_dir), 20)
@@ -176,6 +191,12 @@ def universe_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                                      f.price_ticks, f.operacoes, f.profile_feed)
 
 
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls, distinct values, padding and range of every column of the landed tables."""
+    f = Feeds(spark, base_dir)
+    return table_profile.profile_tables({name: getattr(f, name) for name in FEED_TABLES})
+
+
 def trades_without_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger rows that cannot be priced."""
     f = Feeds(spark, base_dir)
@@ -206,6 +227,13 @@ def portfolio_value_usd(spark: SparkSession, base_dir: str) -> DataFrame:
     return valuation.portfolio_value(_current(spark, base_dir), f.operacoes, f.listings, f.fx_quotes)
 
 
+def portfolio_tail_risk(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31", percent: int = 5) -> DataFrame:
+    """What the holdings of day ``as_of`` would lose on the worst days of the year before it."""
+    f, current = Feeds(spark, base_dir), _current(spark, base_dir)
+    holdings = risk.holdings_on(current, f.operacoes, f.listings, f.fx_quotes, as_of)
+    return risk.tail_risk(current, holdings, as_of, percent=percent)
+
+
 def dividend_income(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cash dividends earned by the ledger's holdings, per symbol and ex-day."""
     f = Feeds(spark, base_dir)

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+FEED_TABLES = ["symbol_lines", "price_feed", "price_ticks", "operacoes", "profile_feed", "info", "split_feed",
+               "listings", "fx_quotes"]
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
