@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tickvault.plans import loads, market, reference_sql, reference_sql_names, reports, validation
+from tickvault.plans import backfill, loads, market, reference_sql, reference_sql_names, reports, validation
 from tests.conftest import as_multiset, close_rows
 
 TABLES = ["symbol_lines", "price_feed", "price_ticks", "operacoes", "profile_feed", "info",
@@ -15,7 +15,7 @@ TABLES = ["symbol_lines", "price_feed", "price_ticks", "operacoes", "profile_fee
 def _report(name: str):
     if name == "symbol_universe":
         return market.listed_symbols
-    for module in (market, reports, validation, loads):
+    for module in (market, reports, validation, loads, backfill):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
