@@ -122,6 +122,24 @@ def test_bar_merge_batch_replay_is_idempotent(spark, feed):
     assert _rows(merges.merge_bars_by_fetch_day(spark, feed, root), COLS) == brute_current(FEED)
 
 
+def test_a_batch_adds_only_its_own_rows(spark, feed):
+    root = fresh_dir(spark, "merge-additions")
+    merges.merge_bars_by_fetch_day(spark, feed, root)
+    for marker in pathlib.Path(f"{root}/bars").glob("*/_SUCCESS"):
+        batch = marker.parent.name.split("_")[1]
+        stored = spark.read.schema("fetched_at timestamp").parquet(str(marker.parent))
+        assert {str(r.fetched_at.date()) for r in stored.collect()} <= {batch}
+
+
+@pytest.mark.parametrize("most", [0, 1, 2])
+def test_parts_written_anew_hold_the_same_bars(spark, feed, monkeypatch, most):
+    root = fresh_dir(spark, "merge-anew")
+    monkeypatch.setattr(merges, "MOST_ADDITIONS", most)
+    merges.merge_bars_by_fetch_day(spark, feed, root, stop_after=3)
+    assert _rows(merges.merge_bars_by_fetch_day(spark, feed, root), COLS) == brute_current(FEED)
+    assert _rows(merges.merge_bars_by_fetch_day(spark, feed, root), COLS) == brute_current(FEED)
+
+
 def test_a_stop_during_a_write_loses_no_rows(spark, feed, monkeypatch):
     root, real = fresh_dir(spark, "merge-stopped"), FolderTable.add
 
